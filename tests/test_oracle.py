@@ -6,12 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tessera.plans import relevance, traffic
+from tessera.plans import relevance, tracks, traffic
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import tables
 
 SQL_DIR = Path(relevance.__file__).parent / "sql"
-PLAN_MODULES = [relevance, traffic]
+PLAN_MODULES = [relevance, traffic, tracks]
 
 
 def plan_function(name: str):
