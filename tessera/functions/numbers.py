@@ -5,6 +5,11 @@ finite decimal: optional sign, digits, optional fraction, optional exponent.
 Anything else (null, empty, ``n/a``, ``NaN``, ``Infinity``, ``1d``, hex, an
 overflow to infinity) reads as null.  The forms work with ANSI mode on or off:
 nothing here can raise on bad input.
+
+Cost matters: these run on every log row.  :func:`read_number` evaluates one
+regex and one cast and references its input once.  The overflow check needs
+the parsed value twice, so it is a separate step, :func:`finite`, to apply
+in a later projection where the parsed value is a plain column.
 """
 
 from __future__ import annotations
@@ -14,10 +19,12 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tessera.functions.text import trim_ascii
+from tessera.functions.text import WHITESPACE_CLASS
 
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_WS = f"[{WHITESPACE_CLASS}]*"
+# A decimal number with optional surrounding ASCII white space; group 1 is the number.
+DECIMAL_PATTERN = rf"^{_WS}([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){_WS}$"
+INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}$"
 _MAX_DOUBLE = sys.float_info.max
 
 
@@ -26,13 +33,20 @@ def _col(c: Column | str) -> Column:
 
 
 def read_number(text: Column | str) -> Column:
-    """The text as a finite double, or null when it does not read as a number."""
-    trimmed = trim_ascii(_col(text))
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    """The text as a double, or null when it is not a decimal number.
+
+    An overflowing exponent gives +/-infinity here; apply :func:`finite` to
+    the resulting column to turn that into null.
+    """
+    return F.nullif(F.regexp_extract(_col(text), DECIMAL_PATTERN, 1), F.lit("")).try_cast("double")
+
+
+def finite(value: Column | str) -> Column:
+    """The value when it is finite, else null."""
+    v = _col(value)
+    return F.when(F.abs(v) <= F.lit(_MAX_DOUBLE), v)
 
 
 def read_integer(text: Column | str) -> Column:
     """The trimmed text as a bigint when it is a plain integer (``08006`` is 8006)."""
-    trimmed = trim_ascii(_col(text))
-    return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("long"))
+    return F.nullif(F.regexp_extract(_col(text), INTEGER_PATTERN, 1), F.lit("")).try_cast("long")

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_START = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_DATE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Event time text: "YYYY-MM-DD HH:MM:SS" in UTC, or "YYYY-MM-DDTHH:MM:SS+HH:MM"
 # with an offset; both with optional fractional seconds.
 _EVENT_TIME = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)"
-    r"|T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]+)?)([+-])([0-9]{2}):([0-9]{2}))$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+    r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2}:[0-9]{2})$"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -30,17 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _to_date(text: Column) -> Column:
-    return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
-
-
 def date_prefix(timestamp_text: Column | str) -> Column:
     """The calendar date written as ``YYYY-MM-DD`` at the start of the text.
 
     Time and offset are ignored; null when the start is not a valid date
     (null, empty, ``0000-00-00``, ``2024-02-30``).
     """
-    return _to_date(F.regexp_extract(_col(timestamp_text), _DATE_START, 1))
+    t = _col(timestamp_text)
+    return F.when(t.rlike(_DATE_START), F.try_to_date(t.substr(1, 10), "yyyy-MM-dd"))
 
 
 def day_of_month(timestamp_text: Column | str) -> Column:
@@ -53,37 +50,34 @@ def event_time_micros(timestamp_text: Column | str) -> Column:
 
     Offsets are subtracted, so ``2024-05-14T03:24:12+03:00`` is
     ``2024-05-14 00:24:12`` UTC.  Fractional seconds below a microsecond are
-    truncated.
+    truncated.  One regex checks the shape; the parts are then cut at fixed
+    positions, so the cost per row is one match and one date parse.
     """
     t = _col(timestamp_text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _EVENT_TIME, i)
-
-    matched = t.rlike(_EVENT_TIME)
-    local_form = part(2) != F.lit("")
-    hour = F.when(local_form, part(2)).otherwise(part(5)).cast("int")
-    minute = F.when(local_form, part(3)).otherwise(part(6)).cast("int")
-    second = F.when(local_form, part(4)).otherwise(part(7)).cast("decimal(20,9)")
-    sign = F.when(part(8) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_hour = F.when(local_form, F.lit(0)).otherwise(part(9).cast("int"))
-    off_minute = F.when(local_form, F.lit(0)).otherwise(part(10).cast("int"))
-    day = _to_date(part(1))
+    n = F.length(t)
+    two = F.lit(2)
+    offset_form = t.substr(11, 1) == F.lit("T")
+    day = F.unix_date(F.try_to_date(t.substr(1, 10), "yyyy-MM-dd")).cast("long")
+    hour = t.substr(12, 2).try_cast("int")
+    minute = t.substr(15, 2).try_cast("int")
+    second = t.substr(F.lit(18), F.when(offset_form, n - 23).otherwise(n - 17)).try_cast("decimal(20,9)")
+    off_hour = t.substr(n - 4, two).try_cast("int")
+    off_minute = t.substr(n - 1, two).try_cast("int")
+    off_sign = F.when(t.substr(n - 5, F.lit(1)) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(offset_form, off_sign * (off_hour * 60 + off_minute)).otherwise(F.lit(0))
     valid = (
-        matched
-        & day.isNotNull()
+        t.rlike(_EVENT_TIME)
         & (hour <= 23)
         & (minute <= 59)
         & (second < 60)
-        & (off_hour <= 18)
-        & (off_minute <= 59)
+        & (~offset_form | ((off_hour <= 18) & (off_minute <= 59)))
     )
     micros = (
-        F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY)
+        day * F.lit(MICROS_PER_DAY)
         + hour.cast("long") * F.lit(MICROS_PER_HOUR)
         + minute.cast("long") * F.lit(MICROS_PER_MINUTE)
         + (second * F.lit(MICROS_PER_SECOND)).cast("long")
-        - sign * (off_hour.cast("long") * F.lit(MICROS_PER_HOUR) + off_minute.cast("long") * F.lit(MICROS_PER_MINUTE))
+        - offset.cast("long") * F.lit(MICROS_PER_MINUTE)
     )
     return F.when(valid, micros)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import read_number
+from tessera.functions.numbers import finite, read_number
 from tessera.functions.text import ascii_fields
 
 _F = "_fields"
@@ -75,16 +75,15 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
             F.posexplode(F.slice(F.col(_F), 2, F.size(F.col(_F)) - 1)).alias("_pos", "_entry"),
         )
     )
-    has_colon = F.instr(F.col("_entry"), ":") > 0
+    colon = F.instr(F.col("_entry"), ":")
+    weight_text = F.when(colon > 0, F.col("_entry").substr(colon + 1, F.length(F.col("_entry"))))
     return entries.select(
         *_position(lines),
         (F.col("_pos") + 1).cast("int").alias("entry_no"),
         "doc_id",
         F.substring_index(F.col("_entry"), ":", 1).alias("term_id"),
-        F.when(has_colon, read_number(F.substring(F.col("_entry"), F.instr(F.col("_entry"), ":") + 1, 1 << 30))).alias(
-            "weight"
-        ),
-    )
+        read_number(weight_text).alias("weight"),
+    ).withColumn("weight", finite("weight"))
 
 
 def malformed_lines(topic_lines: DataFrame, vector_lines: DataFrame, stem_lines: DataFrame) -> DataFrame:

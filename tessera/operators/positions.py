@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import read_integer, read_number
+from tessera.functions.numbers import finite, read_integer, read_number
 from tessera.functions.time import day_of_month, date_prefix
+from tessera.operators.common import computed_once
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.sources.positions import POSITION_COLUMNS
 
@@ -27,7 +28,12 @@ STATION_B = 8006
 
 
 def typed_measures(raw: DataFrame) -> DataFrame:
-    """The log with ``seq`` as bigint and the three measures read as doubles."""
+    """The log with ``seq`` as bigint and the three measures read as doubles.
+
+    Parsing and the finiteness check are two projections, and filters on the
+    result stay above them (:func:`~tessera.operators.common.computed_once`),
+    so each value is parsed once per row.
+    """
     cols = []
     for c in POSITION_COLUMNS:
         if c == "seq":
@@ -36,7 +42,7 @@ def typed_measures(raw: DataFrame) -> DataFrame:
             cols.append(read_number(F.col(c).cast("string")).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
-    return raw.select(*cols)
+    return computed_once(raw.select(*cols).withColumns({c: finite(c) for c in MEASURES}))
 
 
 def clean_positions(raw: DataFrame, angle_limit: float = ANGLE_LIMIT) -> DataFrame:
@@ -144,13 +150,21 @@ def status_mix_per_station(clean: DataFrame) -> DataFrame:
 def station_membership(clean: DataFrame, a: int, b: int) -> DataFrame:
     """Rows at station ``a`` or ``b`` (trimmed text read as an integer) with day and side flags."""
     station = read_integer(F.col("station"))
-    return clean.select(
+    rows = clean.select(
         day_of_month("timestamp").alias("day"),
         "mmsi",
         F.col("speedoverground").alias("sog"),
-        (station == F.lit(a)).alias("_at_a"),
-        (station == F.lit(b)).alias("_at_b"),
-    ).where(F.col("_at_a") | F.col("_at_b"))
+        station.alias("_station"),
+    )
+    return (
+        computed_once(rows)
+        .select(
+            "day", "mmsi", "sog",
+            (F.col("_station") == F.lit(a)).alias("_at_a"),
+            (F.col("_station") == F.lit(b)).alias("_at_b"),
+        )
+        .where(F.col("_at_a") | F.col("_at_b"))
+    )
 
 
 def co_observed_vessel_days(clean: DataFrame, a: int = STATION_A, b: int = STATION_B) -> DataFrame:
@@ -191,11 +205,13 @@ def co_observed_speed_all_station_pairs(clean: DataFrame) -> DataFrame:
     vessel-day from those small summaries, whose number is bounded by the
     number of stations.
     """
-    rows = clean.select(
-        day_of_month("timestamp").alias("day"),
-        "mmsi",
-        read_integer(F.col("station")).alias("station"),
-        F.col("speedoverground").alias("sog"),
+    rows = computed_once(
+        clean.select(
+            day_of_month("timestamp").alias("day"),
+            "mmsi",
+            read_integer(F.col("station")).alias("station"),
+            F.col("speedoverground").alias("sog"),
+        )
     ).where(F.col("day").isNotNull() & F.col("mmsi").isNotNull() & F.col("station").isNotNull())
     per_station = rows.groupBy("day", "mmsi", "station").agg(
         F.count(F.lit(1)).alias("n"), F.count("sog").alias("c"), F.sum("sog").alias("s")

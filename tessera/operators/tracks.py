@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import haversine_km
-from tessera.functions.numbers import read_integer, read_number
+from tessera.functions.numbers import finite, read_integer, read_number
 from tessera.functions.time import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -25,6 +25,7 @@ from tessera.functions.time import (
     micros_to_timestamp,
     truncate_micros,
 )
+from tessera.operators.common import computed_once
 from tessera.operators.sequences import carry_forward_max, with_previous
 
 MMSI_PATTERN = r"^[0-9]{9}$"
@@ -40,53 +41,71 @@ def valid_mmsi(mmsi: Column) -> Column:
     return F.coalesce(mmsi.rlike(MMSI_PATTERN), F.lit(False))
 
 
-def _angle(text: Column) -> Column:
-    v = read_number(text)
-    return F.when((v >= 0) & (v < 360), v)
+def _within(v: str, low: float, high: float, high_inclusive: bool = True) -> Column:
+    c = F.col(v)
+    upper = c <= high if high_inclusive else c < high
+    return F.when((c >= low) & upper, c)
 
 
-def _sog(text: Column) -> Column:
-    v = read_number(text)
-    return F.when((v >= 0) & (v < SOG_NOT_AVAILABLE), v)
+_PARSERS = {
+    "seq": lambda: F.col("seq").cast("long"),
+    "_t": lambda: event_time_micros(F.col("timestamp").cast("string")),
+    "mmsi": lambda: F.col("mmsi").cast("string"),
+    "station": lambda: read_integer(F.col("station").cast("string")),
+    "latitude": lambda: read_number(F.col("latitude").cast("string")),
+    "longitude": lambda: read_number(F.col("longitude").cast("string")),
+    "sog": lambda: read_number(F.col("speedoverground").cast("string")),
+    "cog": lambda: read_number(F.col("courseoverground").cast("string")),
+    "heading": lambda: read_number(F.col("heading").cast("string")),
+    "status": lambda: F.col("status").cast("string"),
+}
 
+_RANGES = {
+    "latitude": (-90.0, 90.0, True),
+    "longitude": (-180.0, 180.0, True),
+    "sog": (0.0, SOG_NOT_AVAILABLE, False),
+    "cog": (0.0, 360.0, False),
+    "heading": (0.0, 360.0, False),
+}
 
-def _position(text: Column, limit: float) -> Column:
-    v = read_number(text)
-    return F.when((v >= -limit) & (v <= limit), v)
 
-
-def typed_reports(raw: DataFrame) -> DataFrame:
-    """Every log row with event time, typed position and measures (nothing dropped).
+def typed_reports(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Log rows with event time, typed position and measures (nothing dropped).
 
     ``_t`` is the UTC event time in epoch microseconds, null when invalid.
     Latitude and longitude are null when unreadable or out of range; speed,
-    course and heading are null when not available.
+    course and heading are null when not available.  Only ``columns`` (all by
+    default) are parsed.  Values are parsed in one projection and
+    range-checked in the next, and filters on the result are not pushed into
+    the parsing, so each value is parsed once; the finite ranges also reject
+    overflowed values.
     """
-    return raw.select(
-        F.col("seq").cast("long").alias("seq"),
-        event_time_micros(F.col("timestamp").cast("string")).alias("_t"),
-        F.col("mmsi").cast("string").alias("mmsi"),
-        read_integer(F.col("station").cast("string")).alias("station"),
-        _position(F.col("latitude").cast("string"), 90.0).alias("latitude"),
-        _position(F.col("longitude").cast("string"), 180.0).alias("longitude"),
-        _sog(F.col("speedoverground").cast("string")).alias("sog"),
-        _angle(F.col("courseoverground").cast("string")).alias("cog"),
-        _angle(F.col("heading").cast("string")).alias("heading"),
-        F.col("status").cast("string").alias("status"),
+    names = columns or list(_PARSERS)
+    parsed = raw.select(*[_PARSERS[c]().alias(c) for c in names])
+    checked = parsed.withColumns(
+        {c: _within(c, lo, hi, inc) for c, (lo, hi, inc) in _RANGES.items() if c in names}
     )
+    return computed_once(checked)
 
 
 def track_points_micros(raw: DataFrame) -> DataFrame:
-    """Track points with the event time as ``_t`` (epoch microseconds)."""
-    typed = typed_reports(raw).where(
+    """Track points with the event time as ``_t`` (epoch microseconds).
+
+    Usability is applied inside the aggregate (unusable rows contribute
+    null to ``min``) rather than as a filter before it: a filter on parsed
+    columns would be pushed below the parsing projection and parse every
+    value again.  Groups without a usable row are dropped afterwards.
+    """
+    typed = typed_reports(raw)
+    usable = (
         valid_mmsi(F.col("mmsi"))
         & F.col("_t").isNotNull()
         & F.col("latitude").isNotNull()
         & F.col("longitude").isNotNull()
     )
     rest = ["seq", "station", "latitude", "longitude", "sog", "cog", "heading", "status"]
-    first = typed.groupBy("mmsi", "_t").agg(F.min(F.struct(*rest)).alias("_p"))
-    return first.select("mmsi", "_t", *[F.col("_p")[c].alias(c) for c in rest])
+    first = typed.groupBy("mmsi", "_t").agg(F.min(F.when(usable, F.struct(*rest))).alias("_p"))
+    return first.where(F.col("_p").isNotNull()).select("mmsi", "_t", *[F.col("_p")[c].alias(c) for c in rest])
 
 
 def track_points(raw: DataFrame) -> DataFrame:
@@ -240,8 +259,8 @@ def vessel_last_position(points: DataFrame) -> DataFrame:
 
 def station_reception_gaps(raw: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
     """``(station, gap_start, gap_end, gap_minutes)`` for silences longer than ``gap_minutes``."""
-    typed = typed_reports(raw).where(F.col("_t").isNotNull() & F.col("station").isNotNull())
-    times = typed.select("station", "_t").distinct()
+    typed = typed_reports(raw, ["station", "_t"]).where(F.col("_t").isNotNull() & F.col("station").isNotNull())
+    times = typed.distinct()
     legs = with_previous(times, ["station"], "_t", [], SEQUENCE_BUCKET).where(F.col("prev__t").isNotNull())
     minutes = (F.col("_t") - F.col("prev__t")) / F.lit(float(MICROS_PER_MINUTE))
     return legs.where(F.col("_t") - F.col("prev__t") > int(gap_minutes * MICROS_PER_MINUTE)).select(
@@ -254,7 +273,7 @@ def station_reception_gaps(raw: DataFrame, gap_minutes: float = 60.0) -> DataFra
 
 def hourly_station_traffic(raw: DataFrame) -> DataFrame:
     """``(station, hour, n_reports, n_vessels)`` over distinct log records with valid time and station."""
-    typed = typed_reports(raw.dropDuplicates(["seq"])).where(
+    typed = typed_reports(raw.dropDuplicates(["seq"]), ["station", "_t", "mmsi"]).where(
         F.col("_t").isNotNull() & F.col("station").isNotNull()
     )
     return typed.groupBy(
@@ -264,10 +283,12 @@ def hourly_station_traffic(raw: DataFrame) -> DataFrame:
 
 def station_daily_speed_stats(clean: DataFrame) -> DataFrame:
     """``(station, date, n, avg_sog, min_sog, max_sog)`` over cleaned rows with a known speed."""
-    rows = clean.select(
-        read_integer(F.col("station")).alias("station"),
-        event_time_micros(F.col("timestamp")).alias("_t"),
-        F.col("speedoverground").alias("sog"),
+    rows = computed_once(
+        clean.select(
+            read_integer(F.col("station")).alias("station"),
+            event_time_micros(F.col("timestamp")).alias("_t"),
+            F.col("speedoverground").alias("sog"),
+        )
     ).where(
         F.col("station").isNotNull()
         & F.col("_t").isNotNull()
@@ -284,12 +305,16 @@ def station_daily_speed_stats(clean: DataFrame) -> DataFrame:
 
 def vessel_daily_summary(raw: DataFrame) -> DataFrame:
     """``(mmsi, date, n_reports, n_stations, first_seen, last_seen, avg_sog)`` per vessel and UTC date."""
-    rows = raw.dropDuplicates(["seq"]).select(
+    parsed = raw.dropDuplicates(["seq"]).select(
         F.col("mmsi").cast("string").alias("mmsi"),
         event_time_micros(F.col("timestamp").cast("string")).alias("_t"),
         read_integer(F.col("station").cast("string")).alias("station"),
         read_number(F.col("speedoverground").cast("string")).alias("sog"),
-    ).where(valid_mmsi(F.col("mmsi")) & F.col("_t").isNotNull())
+    )
+    rows = (
+        computed_once(parsed.withColumn("sog", finite("sog")))
+        .where(valid_mmsi(F.col("mmsi")) & F.col("_t").isNotNull())
+    )
     return rows.groupBy("mmsi", micros_to_date("_t").alias("date")).agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.countDistinct("station").alias("n_stations"),
@@ -326,11 +351,7 @@ def late_reports(raw: DataFrame, allowed_minutes: float = 10.0, seq_bucket: int
     """
     from tessera.operators.sequences import running_max_before
 
-    rows = (
-        typed_reports(raw.dropDuplicates(["seq"]))
-        .where(F.col("_t").isNotNull())
-        .select("seq", "mmsi", "_t")
-    )
+    rows = typed_reports(raw.dropDuplicates(["seq"]), ["seq", "mmsi", "_t"]).where(F.col("_t").isNotNull())
     fronts = running_max_before(rows, "seq", "_t", "_front", seq_bucket)
     late = fronts.where(F.col("_t") < F.col("_front") - F.lit(int(allowed_minutes * MICROS_PER_MINUTE)))
     return late.select(
@@ -349,9 +370,7 @@ def station_vessel_overlap(raw: DataFrame) -> DataFrame:
     bounded by the number of stations.
     """
     seen = (
-        raw.select(
-            read_integer(F.col("station").cast("string")).alias("station"), F.col("mmsi").cast("string").alias("mmsi")
-        )
+        typed_reports(raw, ["station", "mmsi"])
         .where(F.col("station").isNotNull() & valid_mmsi(F.col("mmsi")))
         .distinct()
     )
