@@ -37,7 +37,7 @@ def date_prefix(timestamp_text: Column | str) -> Column:
     (null, empty, ``0000-00-00``, ``2024-02-30``).
     """
     t = _col(timestamp_text)
-    return F.when(t.rlike(_DATE_START), F.try_to_date(t.substr(1, 10), "yyyy-MM-dd"))
+    return F.when(t.rlike(_DATE_START), t.substr(1, 10).try_cast("date"))
 
 
 def day_of_month(timestamp_text: Column | str) -> Column:
@@ -57,7 +57,7 @@ def event_time_micros(timestamp_text: Column | str) -> Column:
     n = F.length(t)
     two = F.lit(2)
     offset_form = t.substr(11, 1) == F.lit("T")
-    day = F.unix_date(F.try_to_date(t.substr(1, 10), "yyyy-MM-dd")).cast("long")
+    day = F.unix_date(t.substr(1, 10).try_cast("date")).cast("long")
     hour = t.substr(12, 2).try_cast("int")
     minute = t.substr(15, 2).try_cast("int")
     second = t.substr(F.lit(18), F.when(offset_form, n - 23).otherwise(n - 17)).try_cast("decimal(20,9)")

@@ -30,19 +30,18 @@ STATION_B = 8006
 def typed_measures(raw: DataFrame) -> DataFrame:
     """The log with ``seq`` as bigint and the three measures read as doubles.
 
-    Parsing and the finiteness check are two projections, and filters on the
-    result stay above them (:func:`~tessera.operators.common.computed_once`),
-    so each value is parsed once per row.
+    Each measure is parsed once per row.  Heading and course, the columns
+    cleaning filters on, come out of :func:`computed_once` so the filter is
+    not pushed into their parsing; every other column passes beside it and
+    is still pruned from the scan when a query does not use it.
     """
-    cols = []
-    for c in POSITION_COLUMNS:
-        if c == "seq":
-            cols.append(F.col("seq").try_cast("long").alias("seq"))
-        elif c in MEASURES:
-            cols.append(read_number(F.col(c).cast("string")).alias(c))
-        else:
-            cols.append(F.col(c).cast("string").alias(c))
-    return computed_once(raw.select(*cols).withColumns({c: finite(c) for c in MEASURES}))
+    text = [c for c in POSITION_COLUMNS if c not in MEASURES]
+    angles = ["heading", "courseoverground"]
+    parsed = raw.select(
+        *[F.col(c).try_cast("long").alias(c) if c == "seq" else F.col(c).cast("string").alias(c) for c in text],
+        *[read_number(F.col(c).cast("string")).alias(c) for c in MEASURES],
+    ).withColumns({c: finite(c) for c in MEASURES})
+    return computed_once(parsed, angles).select(*POSITION_COLUMNS)
 
 
 def clean_positions(raw: DataFrame, angle_limit: float = ANGLE_LIMIT) -> DataFrame:
@@ -157,7 +156,7 @@ def station_membership(clean: DataFrame, a: int, b: int) -> DataFrame:
         station.alias("_station"),
     )
     return (
-        computed_once(rows)
+        computed_once(rows, ["day", "_station"])
         .select(
             "day", "mmsi", "sog",
             (F.col("_station") == F.lit(a)).alias("_at_a"),
@@ -211,7 +210,8 @@ def co_observed_speed_all_station_pairs(clean: DataFrame) -> DataFrame:
             "mmsi",
             read_integer(F.col("station")).alias("station"),
             F.col("speedoverground").alias("sog"),
-        )
+        ),
+        ["day", "station"],
     ).where(F.col("day").isNotNull() & F.col("mmsi").isNotNull() & F.col("station").isNotNull())
     per_station = rows.groupBy("day", "mmsi", "station").agg(
         F.count(F.lit(1)).alias("n"), F.count("sog").alias("c"), F.sum("sog").alias("s")

@@ -6,7 +6,7 @@ copy with the smallest ``seq``.  Event times are carried as UTC epoch
 microseconds (``_t``) for arithmetic and exposed as ``timestamp`` columns.
 
 Consecutive-point logic uses :mod:`tessera.operators.sequences`, so a vessel
-with a huge track is processed hour by hour rather than in one task.
+with a huge track is processed day by day rather than in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.geo import haversine_km
 from tessera.functions.numbers import finite, read_integer, read_number
 from tessera.functions.time import (
+    MICROS_PER_DAY,
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
     MICROS_PER_SECOND,
@@ -32,7 +33,8 @@ MMSI_PATTERN = r"^[0-9]{9}$"
 # Speed over ground of 102.3 knots or more means "not available".
 SOG_NOT_AVAILABLE = 102.3
 KNOTS_PER_KMH = 1 / 1.852
-SEQUENCE_BUCKET = MICROS_PER_HOUR
+# Consecutive-point windows run per vessel and UTC day, stitched across days.
+SEQUENCE_BUCKET = MICROS_PER_DAY
 
 TRACK_COLUMNS = ["mmsi", "event_time", "seq", "station", "latitude", "longitude", "sog", "cog", "heading", "status"]
 
@@ -85,7 +87,7 @@ def typed_reports(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     checked = parsed.withColumns(
         {c: _within(c, lo, hi, inc) for c, (lo, hi, inc) in _RANGES.items() if c in names}
     )
-    return computed_once(checked)
+    return computed_once(checked, [c for c in names if c not in ("seq", "mmsi", "status")])
 
 
 def track_points_micros(raw: DataFrame) -> DataFrame:
@@ -288,7 +290,8 @@ def station_daily_speed_stats(clean: DataFrame) -> DataFrame:
             read_integer(F.col("station")).alias("station"),
             event_time_micros(F.col("timestamp")).alias("_t"),
             F.col("speedoverground").alias("sog"),
-        )
+        ),
+        ["station", "_t", "sog"],
     ).where(
         F.col("station").isNotNull()
         & F.col("_t").isNotNull()
@@ -312,7 +315,7 @@ def vessel_daily_summary(raw: DataFrame) -> DataFrame:
         read_number(F.col("speedoverground").cast("string")).alias("sog"),
     )
     rows = (
-        computed_once(parsed.withColumn("sog", finite("sog")))
+        computed_once(parsed.withColumn("sog", finite("sog")), ["_t", "station", "sog"])
         .where(valid_mmsi(F.col("mmsi")) & F.col("_t").isNotNull())
     )
     return rows.groupBy("mmsi", micros_to_date("_t").alias("date")).agg(

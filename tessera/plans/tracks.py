@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import positions, tracks
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "vessel_positions")
+    return spread(read_table(spark, folder, "vessel_positions"))
 
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ def spread(df: DataFrame) -> DataFrame:
     fewer splits than the cluster's default parallelism, rows are dealt
     round-robin to that many partitions.  Large inputs already have more
     splits than cores and are returned untouched, with no extra shuffle.
-    Filters and column pruning still reach the scan.
+    Filters and column pruning still reach the scan.  Worth it only where
+    per-row work outweighs one shuffle of the raw rows (trajectory parsing).
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -27,5 +28,5 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, spread over the cluster's cores when it is small."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+    """Read ``<folder>/<name>.parquet``; columns are pruned and filters pushed by Catalyst."""
+    return spark.read.parquet(table_path(folder, name))
