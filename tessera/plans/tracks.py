@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import positions, tracks
+from tessera.operators import encounters, positions, tracks
 from tessera.sources.tables import read_table, spread
 
 
@@ -92,3 +92,13 @@ def late_reports(spark: SparkSession, folder: str) -> DataFrame:
 def station_vessel_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Jaccard index of the vessel sets of every station pair."""
     return tracks.station_vessel_overlap(_raw(spark, folder))
+
+
+def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessel pairs within 0.5 km of each other in the same minute."""
+    return encounters.close_encounters(_points(spark, folder))
+
+
+def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of vessels linked by close encounters."""
+    return encounters.encounter_groups(encounters.close_encounters(_points(spark, folder)))
