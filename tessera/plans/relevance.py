@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import parse, relevance, validation
+from tessera.operators import classifier, parse, relevance, validation
 from tessera.operators.ranking import top_k_per_group
 from tessera.sources.tables import read_table
 
@@ -117,3 +117,8 @@ def repeated_document_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Term ids defined more than once and stems shared by several term ids."""
     return validation.dictionary_conflicts(_stems(spark, folder))
+
+
+def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories predicted for held-out documents (ids divisible by 5) from their term vectors."""
+    return classifier.category_classifier(_vectors(spark, folder), _topics(spark, folder))
