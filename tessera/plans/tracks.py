@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import encounters, positions, tracks
+from tessera.operators import behaviour, encounters, positions, tracks
 from tessera.sources.tables import read_table, spread
 
 
@@ -102,3 +102,8 @@ def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
 def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of vessels linked by close encounters."""
     return encounters.encounter_groups(encounters.close_encounters(_points(spark, folder)))
+
+
+def vessel_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels grouped into behaviour clusters (moored, slow, cruising, fast) by k-means."""
+    return behaviour.vessel_behavior_clusters(_points(spark, folder))
