@@ -18,7 +18,6 @@ from tessera.functions.numbers import finite, read_integer, read_number
 from tessera.functions.time import day_of_month, date_prefix
 from tessera.operators.common import computed_once
 from tessera.operators.ranking import top_k, top_k_per_group
-from tessera.sources.positions import POSITION_COLUMNS
 
 MEASURES = ["speedoverground", "courseoverground", "heading"]
 ANGLE_LIMIT = 360.0
@@ -28,20 +27,28 @@ STATION_B = 8006
 
 
 def typed_measures(raw: DataFrame) -> DataFrame:
-    """The log with ``seq`` as bigint and the three measures read as doubles.
+    """The log with the three measures read as doubles and ``seq`` (when present) as bigint.
 
-    Each measure is parsed once per row.  Heading and course, the columns
+    Columns are resolved by name and kept in the input's order; columns the
+    log does not have are simply absent, extra ones pass through as they
+    are.  Each measure is parsed once per row: heading and course, which
     cleaning filters on, come out of :func:`computed_once` so the filter is
-    not pushed into their parsing; every other column passes beside it and
-    is still pruned from the scan when a query does not use it.
+    not pushed into their parsing, and every other column passes beside it
+    and is still pruned from the scan when a query does not use it.
     """
-    text = [c for c in POSITION_COLUMNS if c not in MEASURES]
-    angles = ["heading", "courseoverground"]
-    parsed = raw.select(
-        *[F.col(c).try_cast("long").alias(c) if c == "seq" else F.col(c).cast("string").alias(c) for c in text],
-        *[read_number(F.col(c).cast("string")).alias(c) for c in MEASURES],
-    ).withColumns({c: finite(c) for c in MEASURES})
-    return computed_once(parsed, angles).select(*POSITION_COLUMNS)
+    missing = [c for c in MEASURES if c not in raw.columns]
+    if missing:
+        raise ValueError(f"position log lacks columns {missing}")
+    cols = []
+    for c in raw.columns:
+        if c == "seq":
+            cols.append(F.col("seq").try_cast("long").alias("seq"))
+        elif c in MEASURES:
+            cols.append(read_number(F.col(c).cast("string")).alias(c))
+        else:
+            cols.append(F.col(c))
+    parsed = raw.select(*cols).withColumns({c: finite(c) for c in MEASURES})
+    return computed_once(parsed, ["heading", "courseoverground"])
 
 
 def clean_positions(raw: DataFrame, angle_limit: float = ANGLE_LIMIT) -> DataFrame:
@@ -60,7 +67,8 @@ def rejected_positions(raw: DataFrame, angle_limit: float = ANGLE_LIMIT) -> Data
         .when(c.isNull(), F.lit("course_missing"))
         .when(c > angle_limit, F.lit("course_over_360"))
     )
-    return typed.select("seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    keys = ["seq"] if "seq" in typed.columns else []
+    return typed.select(*keys, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def positions_per_station_day(clean: DataFrame) -> DataFrame:
