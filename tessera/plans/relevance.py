@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classifier, parse, relevance, validation
 from tessera.operators.ranking import top_k_per_group
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _topics(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +20,8 @@ def _topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.parse_vector_lines(read_table(spark, folder, "vector_lines"))
+    # Each vector line explodes into hundreds of entries: worth spreading a small scan.
+    return parse.parse_vector_lines(spread(read_table(spark, folder, "vector_lines")))
 
 
 def _stems(spark: SparkSession, folder: str) -> DataFrame:
