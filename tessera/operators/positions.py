@@ -154,6 +154,28 @@ def status_mix_per_station(clean: DataFrame) -> DataFrame:
     return counts.select("station", "status", "n_positions", (F.col("n_positions") / total).alias("share"))
 
 
+def filter_station(clean: DataFrame, station: int) -> DataFrame:
+    """Rows whose trimmed station text reads as the integer ``station`` (``08006`` is 8006)."""
+    return clean.where(read_integer(F.col("station")) == F.lit(station))
+
+
+def co_observed_pairs(clean: DataFrame, a: int = STATION_A, b: int = STATION_B) -> DataFrame:
+    """``(day, mmsi, sog_a, sog_b)``: every report at ``a`` paired with every report at ``b``.
+
+    The literal m x n self-join of one vessel-day's reports at the two
+    stations.  It grows quadratically with a busy vessel-day, so the
+    averages use :func:`co_observed_avg_speed` instead; this form states
+    what that computes.
+    """
+
+    def side(station: int, name: str) -> DataFrame:
+        return filter_station(clean, station).select(
+            day_of_month("timestamp").alias("day"), "mmsi", F.col("speedoverground").alias(name)
+        )
+
+    return side(a, "sog_a").join(side(b, "sog_b"), ["day", "mmsi"], "inner")
+
+
 def station_membership(clean: DataFrame, a: int, b: int) -> DataFrame:
     """Rows at station ``a`` or ``b`` (trimmed text read as an integer) with day and side flags."""
     station = read_integer(F.col("station"))

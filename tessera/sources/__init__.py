@@ -4,6 +4,7 @@ from tessera.sources.tables import read_table
 from tessera.sources.lines import read_lines
 from tessera.sources.positions import POSITION_COLUMNS, POSITION_SCHEMA, read_positions_csv
 from tessera.sources.sinks import write_lines, write_bracketed, write_delimited, preview
+from tessera.sources.relevance_inputs import read_doc_categories, read_doc_terms, read_term_stems
 
 __all__ = [
     "read_table",
@@ -15,4 +16,7 @@ __all__ = [
     "write_bracketed",
     "write_delimited",
     "preview",
+    "read_doc_categories",
+    "read_doc_terms",
+    "read_term_stems",
 ]
