@@ -44,7 +44,10 @@ def with_previous(
         "_first_in_bucket", F.row_number().over(inner) == 1
     )
     # Last row of every non-empty bucket, then the last row of the bucket before it.
-    last = rows.groupBy(*keys, b).agg(F.max(F.struct(*cols)).alias("_last"))
+    tails = [F.max(order_col).alias(f"_t_{order_col}")] + [F.max_by(c, order_col).alias(f"_t_{c}") for c in cols[1:]]
+    last = rows.groupBy(*keys, b).agg(*tails).select(
+        *keys, b, F.struct(*[F.col(f"_t_{c}").alias(c) for c in cols]).alias("_last")
+    )
     per_key = Window.partitionBy(*keys).orderBy(b)
     last = last.select(*keys, b, F.lag("_last").over(per_key).alias("_before"))
     stitched = rows.join(last, [*keys, b], "left")
@@ -57,33 +60,6 @@ def with_previous(
     return out.drop(b, "_first_in_bucket", "_before")
 
 
-def carry_forward_max(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    bucket_size: int,
-) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over all rows of the key up to and including this one.
-
-    Used to give every row the start of its run: put the row's own order
-    value in ``value_col`` where a run starts and null elsewhere.
-    """
-    keys = list(keys)
-    b = "_bucket"
-    rows = df.withColumn(b, _bucket(order_col, bucket_size))
-    inner = Window.partitionBy(*keys, b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_in_bucket", F.max(value_col).over(inner))
-    totals = rows.groupBy(*keys, b).agg(F.max(value_col).alias("_bucket_max"))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, b, F.max("_bucket_max").over(earlier).alias("_earlier"))
-    out = rows.join(totals, [*keys, b], "left").withColumn(
-        out_col, F.coalesce(F.col("_in_bucket"), F.col("_earlier"))
-    )
-    return out.drop(b, "_in_bucket", "_earlier")
-
-
 def running_max_before(
     df: DataFrame,
     order_col: str,
@@ -108,3 +84,76 @@ def running_max_before(
         out_col, F.greatest(F.col("_in_bucket"), F.col("_earlier"))
     )
     return out.drop(b, "_in_bucket", "_earlier")
+
+
+def segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    carry: Sequence[str],
+    starts,
+    bucket_size: int,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Previous row and segment start in one pass.
+
+    Adds ``prev_<c>`` for ``order_col`` and every ``carry`` column, ``_start``
+    (the row's own ``order_col`` value when it starts a segment, else null)
+    and ``_segment`` (the ``order_col`` value of the latest segment start at
+    or before the row).  ``starts(prev, cur)`` gets two functions mapping a
+    column name to the previous row's and the current row's value (previous
+    values are null for a key's first row) and returns whether the current
+    row starts a segment; it may use only ``order_col`` and ``carry``.
+
+    Rows are windowed within (key, bucket); one summary row per non-empty
+    bucket carries the bucket's first and last rows and its latest inner
+    start, so the bucket boundary is resolved with a single join.
+    """
+    keys = list(keys)
+    cols = [order_col, *[c for c in carry if c != order_col]]
+    b = "_bucket"
+    inner = Window.partitionBy(*keys, b).orderBy(order_col)
+    rows = df.withColumn(b, _bucket(order_col, bucket_size))
+    rows = rows.withColumns({f"{prefix}{c}": F.lag(c).over(inner) for c in cols}).withColumn(
+        "_first", F.row_number().over(inner) == 1
+    )
+    inner_start = F.when(
+        ~F.col("_first") & starts(lambda c: F.col(f"{prefix}{c}"), lambda c: F.col(c)), F.col(order_col)
+    )
+    rows = rows.withColumn("_start_in", inner_start).withColumn(
+        "_run_in", F.max("_start_in").over(inner.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    # Per-column min_by/max_by keep the aggregate hash-based for numeric columns.
+    ends = [F.min(order_col).alias(f"_h_{order_col}"), F.max(order_col).alias(f"_t_{order_col}")]
+    for c in cols[1:]:
+        ends += [F.min_by(c, order_col).alias(f"_h_{c}"), F.max_by(c, order_col).alias(f"_t_{c}")]
+    summary = rows.groupBy(*keys, b).agg(*ends, F.max("_start_in").alias("_max_in")).select(
+        *keys,
+        b,
+        F.struct(*[F.col(f"_h_{c}").alias(c) for c in cols]).alias("_head"),
+        F.struct(*[F.col(f"_t_{c}").alias(c) for c in cols]).alias("_tail"),
+        "_max_in",
+    )
+    per_key = Window.partitionBy(*keys).orderBy(b)
+    summary = summary.withColumn("_before", F.lag("_tail").over(per_key))
+    head_start = F.when(
+        starts(lambda c: F.col("_before")[c], lambda c: F.col("_head")[c]), F.col("_head")[order_col]
+    )
+    summary = summary.withColumn("_head_start", head_start).withColumn(
+        "_bucket_max", F.greatest(F.col("_head_start"), F.col("_max_in"))
+    )
+    summary = summary.withColumn(
+        "_carried", F.max("_bucket_max").over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+    ).select(*keys, b, "_before", "_head_start", "_carried")
+    out = rows.join(summary, [*keys, b], "left")
+    out = out.withColumns(
+        {
+            **{
+                f"{prefix}{c}": F.when(F.col("_first"), F.col("_before")[c]).otherwise(F.col(f"{prefix}{c}"))
+                for c in cols
+            },
+            "_start": F.when(F.col("_first"), F.col("_head_start")).otherwise(F.col("_start_in")),
+            "_segment": F.greatest(F.col("_head_start"), F.col("_run_in"), F.col("_carried")),
+        }
+    )
+    return out.drop(b, "_first", "_start_in", "_run_in", "_before", "_head_start", "_carried")

@@ -27,7 +27,7 @@ from tessera.functions.time import (
     truncate_micros,
 )
 from tessera.operators.common import computed_once
-from tessera.operators.sequences import carry_forward_max, with_previous
+from tessera.operators.sequences import segments, with_previous
 
 MMSI_PATTERN = r"^[0-9]{9}$"
 # Speed over ground of 102.3 knots or more means "not available".
@@ -172,22 +172,24 @@ def vessel_sessions(points: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """``(mmsi, session_start, session_end, n_points, distance_km)``.
 
     A session starts at a vessel's first point and at every point more than
-    ``gap_minutes`` after the previous one.
+    ``gap_minutes`` after the previous one.  Previous point and session start
+    come from one pass of :func:`~tessera.operators.sequences.segments`.
     """
     gap = int(gap_minutes * MICROS_PER_MINUTE)
-    legs = consecutive_legs(points, [])
-    starts = legs.withColumn(
-        "_start", F.when(F.col("prev__t").isNull() | (F.col("_t") - F.col("prev__t") > gap), F.col("_t"))
-    )
-    tagged = carry_forward_max(starts, ["mmsi"], "_t", "_start", "_session", SEQUENCE_BUCKET)
-    inner_leg = F.when(F.col("_start").isNull(), F.col("leg_km"))
-    return tagged.groupBy("mmsi", "_session").agg(
+
+    def starts(prev, cur):
+        return prev("_t").isNull() | (cur("_t") - prev("_t") > gap)
+
+    seg = segments(points, ["mmsi"], "_t", ["latitude", "longitude"], starts, SEQUENCE_BUCKET)
+    leg = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
+    inner_leg = F.when(F.col("_start").isNull(), leg)
+    return seg.groupBy("mmsi", "_segment").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.sum(inner_leg), F.lit(0.0)).alias("distance_km"),
     ).select(
         "mmsi",
-        micros_to_timestamp("_session").alias("session_start"),
+        micros_to_timestamp("_segment").alias("session_start"),
         micros_to_timestamp("_end").alias("session_end"),
         "n_points",
         "distance_km",
@@ -200,35 +202,26 @@ def vessel_stops(
     """``(mmsi, stop_start, stop_end, n_points, latitude, longitude)`` for long-enough still runs.
 
     A run is a maximal sequence of consecutive points all with known speed
-    below ``max_sog`` knots and no gap above ``max_gap_minutes``.
+    below ``max_sog`` knots and no gap above ``max_gap_minutes``.  Points that
+    are not still start a segment of their own, which is dropped.
     """
     gap = int(max_gap_minutes * MICROS_PER_MINUTE)
-    still = F.coalesce(F.col("sog") < max_sog, F.lit(False))
-    legs = with_previous(points.withColumn("_still", still), ["mmsi"], "_t", ["_still"], SEQUENCE_BUCKET)
-    starts = legs.withColumn(
-        "_start",
-        F.when(
-            F.col("_still")
-            & (
-                F.col("prev__t").isNull()
-                | ~F.coalesce(F.col("prev__still"), F.lit(False))
-                | (F.col("_t") - F.col("prev__t") > gap)
-            ),
-            F.col("_t"),
-        ),
-    )
-    # Non-still points break runs: they start a "run" that is dropped below.
-    starts = starts.withColumn("_start", F.when(~F.col("_still"), F.col("_t")).otherwise(F.col("_start")))
-    tagged = carry_forward_max(starts, ["mmsi"], "_t", "_start", "_run", SEQUENCE_BUCKET).where(F.col("_still"))
-    runs = tagged.groupBy("mmsi", "_run").agg(
+    with_still = points.withColumn("_still", F.coalesce(F.col("sog") < max_sog, F.lit(False)))
+
+    def starts(prev, cur):
+        broken = prev("_t").isNull() | ~F.coalesce(prev("_still"), F.lit(False)) | (cur("_t") - prev("_t") > gap)
+        return ~cur("_still") | broken
+
+    seg = segments(with_still, ["mmsi"], "_t", ["_still"], starts, SEQUENCE_BUCKET).where(F.col("_still"))
+    runs = seg.groupBy("mmsi", "_segment").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("n_points"),
         F.avg("latitude").alias("latitude"),
         F.avg("longitude").alias("longitude"),
     )
-    return runs.where(F.col("_end") - F.col("_run") >= int(min_minutes * MICROS_PER_MINUTE)).select(
+    return runs.where(F.col("_end") - F.col("_segment") >= int(min_minutes * MICROS_PER_MINUTE)).select(
         "mmsi",
-        micros_to_timestamp("_run").alias("stop_start"),
+        micros_to_timestamp("_segment").alias("stop_start"),
         micros_to_timestamp("_end").alias("stop_end"),
         "n_points",
         "latitude",
