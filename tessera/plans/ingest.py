@@ -15,11 +15,16 @@ recorded in the manifest, as one batch:
   the manifest only after both tables are written: a run that stops midway
   is redone by the next run under the same id, or its rows are skipped as
   already stored.
+
+Run it from the command line::
+
+    python -m tessera.plans.ingest LOG_FOLDER TABLE QUARANTINE MANIFEST
 """
 
 from __future__ import annotations
 
 import hashlib
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,3 +118,17 @@ def ingest_positions(
 def read_typed_positions(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed position table in its published column order."""
     return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
+
+
+def main(argv: list[str]) -> int:
+    if len(argv) != 4:
+        print(__doc__, file=sys.stderr)
+        return 2
+    spark = SparkSession.builder.appName("position-ingest").getOrCreate()
+    batch = ingest_positions(spark, *argv)
+    print(batch or "nothing new")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main(sys.argv[1:]))
