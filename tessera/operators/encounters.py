@@ -4,8 +4,8 @@ Encounters are a spatial self-join.  Points are bucketed by minute and by a
 cube of side ``max_km`` in Earth-centred 3-D coordinates (kilometres): two
 points within ``max_km`` along the surface are within ``max_km`` in a
 straight line, so they sit in the same or adjacent cubes.  Each point looks
-up the 27 cubes around it, so only nearby points are ever paired; the exact
-great-circle distance then decides.  Unlike latitude/longitude cells, cubes
+up its own cube and half of the 26 around it, so only nearby points are ever
+paired; the exact great-circle distance then decides.  Unlike latitude/longitude cells, cubes
 keep the same size at every latitude.
 
 Groups are the connected components of the encounter graph, found by
@@ -37,43 +37,55 @@ def _cube(points: DataFrame, size_km: float) -> DataFrame:
     )
 
 
+# Cube offsets in one half-space (lexicographically >= (0, 0, 0)): for any two
+# neighbouring cubes, one of them sees the other through one of these 14.
+HALF_NEIGHBOURHOOD = [
+    (dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) if (dx, dy, dz) >= (0, 0, 0)
+]
+
+
 def close_encounters(points: DataFrame, max_km: float = 0.5) -> DataFrame:
     """``(mmsi_a, mmsi_b, minute, min_distance_km)`` for vessels within ``max_km`` in the same minute.
 
-    ``points`` are track points with ``_t`` in epoch microseconds.
+    ``points`` are track points with ``_t`` in epoch microseconds.  Each
+    point probes its own cube and the 13 neighbours of one half-space, so
+    every nearby pair of points meets at least once; pairs are then put in
+    (smaller id, larger id) order and the minimum distance kept.
     """
     cells = _cube(points, max_km)
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    probes = (
-        cells.select(
-            F.col("mmsi").alias("mmsi_a"),
-            F.col("latitude").alias("lat_a"),
-            F.col("longitude").alias("lon_a"),
-            "_minute",
-            F.explode(offsets).alias("_dx"),
-            "_cx", "_cy", "_cz",
-        )
-        .select("*", F.explode(offsets).alias("_dy"))
-        .select("*", F.explode(offsets).alias("_dz"))
-        .select(
-            "mmsi_a", "lat_a", "lon_a", "_minute",
-            (F.col("_cx") + F.col("_dx")).alias("_cx"),
-            (F.col("_cy") + F.col("_dy")).alias("_cy"),
-            (F.col("_cz") + F.col("_dz")).alias("_cz"),
-        )
+    offsets = F.array(
+        *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in HALF_NEIGHBOURHOOD]
+    )
+    probes = cells.select(
+        F.col("mmsi").alias("p_mmsi"),
+        F.col("latitude").alias("p_lat"),
+        F.col("longitude").alias("p_lon"),
+        "_minute",
+        "_cx", "_cy", "_cz",
+        F.explode(offsets).alias("_o"),
+    ).select(
+        "p_mmsi", "p_lat", "p_lon", "_minute",
+        (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
+        (F.col("_cy") + F.col("_o.dy")).alias("_cy"),
+        (F.col("_cz") + F.col("_o.dz")).alias("_cz"),
     )
     homes = cells.select(
-        F.col("mmsi").alias("mmsi_b"),
-        F.col("latitude").alias("lat_b"),
-        F.col("longitude").alias("lon_b"),
+        F.col("mmsi").alias("h_mmsi"),
+        F.col("latitude").alias("h_lat"),
+        F.col("longitude").alias("h_lon"),
         "_minute", "_cx", "_cy", "_cz",
     )
-    # Both sides grow with the log and the 27-fold probe side is easy to
+    # Both sides grow with the log and the 14-fold probe side is easy to
     # underestimate before it runs, so the join is pinned to a sort-merge join.
     pairs = (
         probes.join(homes.hint("merge"), ["_minute", "_cx", "_cy", "_cz"])
-        .where(F.col("mmsi_a") < F.col("mmsi_b"))
-        .withColumn("_km", haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")))
+        .where(F.col("p_mmsi") != F.col("h_mmsi"))
+        .select(
+            F.least("p_mmsi", "h_mmsi").alias("mmsi_a"),
+            F.greatest("p_mmsi", "h_mmsi").alias("mmsi_b"),
+            "_minute",
+            haversine_km(F.col("p_lat"), F.col("p_lon"), F.col("h_lat"), F.col("h_lon")).alias("_km"),
+        )
         .where(F.col("_km") <= max_km)
     )
     return pairs.groupBy("mmsi_a", "mmsi_b", "_minute").agg(F.min("_km").alias("min_distance_km")).select(
