@@ -64,3 +64,15 @@ def test_relevance_fan_out_is_aggregated_before_any_shuffle(spark):
     above = " ".join(lines[:join_at])
     assert "HashAggregate" in above
     assert lines[join_at - 1].startswith("HashAggregate") or lines[join_at - 1].startswith("Project")
+
+
+def test_five_questions_scan_the_log_once(spark):
+    from tessera.operators.positions import clean_positions
+    from tessera.operators.report import report_aggregate
+    from tessera.sources.tables import read_table
+
+    clean = clean_positions(read_table(spark, tables("sf0.001"), "vessel_positions"))
+    text = plan_text(report_aggregate(clean))
+    tree = text.split("\n\n")[0]
+    assert tree.count("Scan parquet") == 1
+    assert tree.count("Exchange") == 1
