@@ -85,7 +85,15 @@ def ingest_batch(
     good, bad = typed_positions(raw)
     good = good.withColumn("batch", F.lit(batch))
     if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path).where(F.col("batch") != batch).select("date", "seq")
+        # Only dates this batch touches can hold its seqs: the semi-join on the
+        # partition column lets dynamic partition pruning skip all other dates.
+        dates = good.select("date").distinct()
+        stored = (
+            spark.read.parquet(table_path)
+            .where(F.col("batch") != batch)
+            .select("date", "seq")
+            .join(dates, "date", "left_semi")
+        )
         good = good.join(stored, ["date", "seq"], "left_anti")
     (
         good.write.mode("overwrite")
