@@ -14,7 +14,9 @@ Plan shape: the term/category pairs come from one join on ``doc_id`` whose
 output feeds a partial aggregate in the same stage, so the fan-out
 (terms x categories per document) is combined map-side and never shuffled
 or cached.  Set sizes are counted before that join, so documents lacking a
-vector or a category still count on the other side.  The per-category and
+vector or a category still count on the other side; the per-term sizes and
+the join read one shared exchange of the entries, so the vector input is
+scanned once.  The per-category and
 per-term count tables are joined last; adaptive execution broadcasts them
 when their measured size is small and keeps a shuffle join otherwise.
 """
@@ -46,10 +48,18 @@ def term_category_overlap(doc_terms: DataFrame, doc_categories: DataFrame) -> Da
 
 
 def relevance_counts(doc_terms: DataFrame, doc_categories: DataFrame) -> DataFrame:
-    """``(term_id, category, n_both, n_term, n_category)`` with row-count semantics."""
+    """``(term_id, category, n_both, n_term, n_category)`` with row-count semantics.
+
+    The entries are hash-partitioned by document once; the pair join and the
+    per-term sizes both read that one exchange, so the largest input is
+    scanned and parsed once instead of twice.
+    """
+    # Parsed entries always carry a document id; stating it keeps both branches
+    # identical (the join would otherwise add the filter to one of them only).
+    entries = doc_terms.select("doc_id", "term_id").where(F.col("doc_id").isNotNull()).repartition("doc_id")
     return (
-        term_category_overlap(doc_terms, doc_categories)
-        .join(docs_per_term(doc_terms), "term_id", "inner")
+        term_category_overlap(entries, doc_categories)
+        .join(docs_per_term(entries), "term_id", "inner")
         .join(docs_per_category(doc_categories), "category", "inner")
     )
 
