@@ -8,9 +8,7 @@ up its own cube and half of the 26 around it, so only nearby points are ever
 paired; the exact great-circle distance then decides.  Unlike latitude/longitude cells, cubes
 keep the same size at every latitude.
 
-Groups are the connected components of the encounter graph, found by
-iterative minimum-label propagation; every round is checkpointed so the
-lineage stays short however many rounds the graph needs.
+Groups are the connected components of the encounter graph.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km
 from tessera.functions.time import MICROS_PER_MINUTE, micros_to_timestamp, truncate_micros
-from tessera.sources.checkpoints import materialize
+from tessera.operators.components import connected_components
 
 
 def _cube(points: DataFrame, size_km: float) -> DataFrame:
@@ -93,36 +91,6 @@ def close_encounters(points: DataFrame, max_km: float = 0.5) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its component.
-
-    ``edges`` has columns ``src`` and ``dst``.  Each round gives every node
-    the smallest label among itself and its neighbours; the loop stops when
-    no label changes, and each round's labels are checkpointed.
-    """
-    undirected = (
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    ).distinct()
-    undirected = materialize(undirected)
-    labels = materialize(undirected.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
-    while True:
-        offered = undirected.join(labels.select(F.col("node").alias("src"), "component"), "src").select(
-            F.col("dst").alias("node"), "component"
-        )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-        )
-        updated = materialize(updated)
-        changed = updated.join(labels.select("node", F.col("component").alias("_old")), "node").where(
-            F.col("component") != F.col("_old")
-        )
-        if changed.isEmpty():
-            return updated
-        labels = updated
-
-
 def encounter_groups(encounters: DataFrame) -> DataFrame:
     """``(mmsi, group_id, group_size)`` for vessels linked by close encounters."""
     edges = encounters.select(F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst")).distinct()

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return a DataFrame that reads the stored result.
 
-    Uses a reliable checkpoint in the folder the session names in
+    Writes a reliable checkpoint to the folder the session names in
     ``spark.checkpoint.dir``, so later stages survive lost executors without
-    recomputing.  When no checkpoint folder is configured, falls back to a
-    memory-and-disk persist, which Spark recomputes from lineage if a block
-    is lost.
+    recomputing.  Where no folder is set, one inside the session's warehouse
+    is used, which every executor can reach too.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored.count()
-    return stored
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
