@@ -1,20 +1,29 @@
-"""Computing a DataFrame once and cutting its lineage."""
+"""Computing a DataFrame once, cutting its lineage, and the folder that all executors share."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, or one in the session's warehouse where none is set."""
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a new, unused folder in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return a DataFrame that reads the stored result.
 
-    Writes a reliable checkpoint to the folder the session names in
-    ``spark.checkpoint.dir``, so later stages survive lost executors without
-    recomputing.  Where no folder is set, one inside the session's warehouse
-    is used, which every executor can reach too.
+    Writes a reliable checkpoint to the shared folder, so later stages survive
+    lost executors without recomputing.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
-        spark.sparkContext.setCheckpointDir(folder)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
