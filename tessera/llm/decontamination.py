@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import as_bytes
+from tessera.llm.text import as_bytes, run_hashes
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 BARE = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 
@@ -29,14 +28,6 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(BARE).split()
 
 
-def rolling_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``length`` word numbers."""
-    hashes = np.zeros(max(0, len(words) - length + 1), np.uint64)
-    for k in range(length if len(hashes) else 0):
-        hashes = hashes * BASE + words[k : k + len(hashes)].astype(np.uint64)
-    return hashes
-
-
 def tiles(item: np.ndarray, doc: np.ndarray, starts: list[tuple[int, int]], shortest: int) -> list[tuple[int, int, int]]:
     """Greedy tiling: longest non-overlapping common runs ``(item start, doc start, length)``.
 
@@ -81,7 +72,7 @@ class BenchmarkIndex:
         ]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, item in enumerate(self.items):
-            for i, h in enumerate(rolling_hashes(item, shortest).tolist()):
+            for i, h in enumerate(run_hashes(item, shortest).tolist()):
                 self.places[h].append((k, i))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
@@ -90,7 +81,7 @@ class BenchmarkIndex:
         get = self.numbers.get
         doc = np.fromiter((get(w, 0) for w in words_of(text)), np.int64)
         known = np.convolve(doc > 0, np.ones(self.shortest, np.int64), "valid") if len(doc) >= self.shortest else np.empty(0)
-        hashes, candidates = rolling_hashes(doc, self.shortest), np.flatnonzero(known == self.shortest)
+        hashes, candidates = run_hashes(doc, self.shortest), np.flatnonzero(known == self.shortest)
         starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for j in candidates[np.isin(hashes[candidates], self.hashes)].tolist():
             for k, i in self.places[int(hashes[j])]:

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import best_fit, decontamination, exact_dedup, language_id, simhash
+from tessera.llm import (
+    best_fit,
+    decontamination,
+    exact_dedup,
+    language_id,
+    language_model,
+    line_dedup,
+    matrix_packing,
+    passage_dedup,
+    simhash,
+    url_rules,
+)
 from tessera.llm.tokens import read_vocabulary
 from tessera.sources.tables import read_table
 
@@ -58,3 +69,41 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
         F.coalesce("coverage", F.lit(0.0)).alias("coverage"),
     )
+
+
+URL_RULES = """
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'),
+           ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+    AS rules(host, path, verdict)
+"""
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rule decides about each page's address, and how."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.sql(f"SELECT * FROM {URL_RULES}")).drop("url")
+
+
+def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as rows of 2048 token ids."""
+    return matrix_packing.packed_matrices(read_table(spark, folder, "documents"), read_vocabulary(vocabulary_path()))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one has too."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without the passages of 50 words that an earlier one has too."""
+    docs = read_table(spark, folder, "documents")
+    kept = passage_dedup.drop_repeated_passages(docs, finish=lambda text: F.sha2(text, 256))
+    return kept.withColumnsRenamed({"id": "doc_id", "text": "kept_sha256"})
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.learn_language_model(docs.where(_share_of_ids(5) != 1))
+    scored = language_model.score_texts(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.withColumn("held_out", _share_of_ids(5) == 1)

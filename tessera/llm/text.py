@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of each text, one at a time; null counts as empty.
@@ -15,3 +19,16 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     """
     for value in texts.cast(pa.large_binary()):
         yield value.as_py() or b""
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Karp-Rabin hash, modulo 2 ** 64, of every run of ``length`` consecutive word numbers."""
+    if len(words) < length:
+        return np.empty(0, np.uint64)
+    words = words.astype(np.uint64)
+    growing = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words) - 1, BASE, np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum(words * growing, dtype=np.uint64))
+    shrinking = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(words) - length, INVERSE, np.uint64)))
+    hashes = (sums[length:] - sums[:-length]) * shrinking
+    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(BASE)  # the low bits of the sums are weak
+    return hashes ^ hashes >> np.uint64(29)
