@@ -27,3 +27,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet to a new folder in the shared folder and read it back.
+
+    For results too wide or too long for :func:`materialize`, whose files are
+    not compressed.  The folder stays until the shared folder is cleaned.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
