@@ -15,11 +15,12 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from tessera.llm.text import as_bytes
 
 
-@F.arrow_udf("struct<sha256: string, packed: binary>")
+@F.arrow_udf(StructType().add("sha256", StringType()).add("packed", BinaryType()))
 def _content(texts: pa.Array) -> pa.Array:
     pack = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
     digests, packed = [], []
@@ -32,7 +33,7 @@ def _content(texts: pa.Array) -> pa.Array:
     )
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _digest(texts: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(text.lower()).hexdigest() for text in as_bytes(texts)], pa.string())
 

@@ -26,6 +26,7 @@ from tessera.sources.checkpoints import store
 
 END = b"\n"  # closes every text; never a word, as it is white space
 HELD = 1 << 20
+BLOCK = 1 << 16
 PROBES = 4
 BITS_PER_ENTRY = 8
 MIXERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
@@ -169,23 +170,33 @@ def score_texts(
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
+    def scored(texts: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
+        """Sums over each text, computed for a block of texts at once."""
+        common, lengths = shared.value, [len(tokens) for tokens in texts]
+        words, before, pairs = (np.concatenate(c) for c in zip(*map(common.pair_keys, texts), strict=True))
+        known = words >= 0
+        single = np.ones(len(words))
+        single[known] = (common.counts[words[known]] + 0.5) / mass
+        gain = np.full(len(words), np.log10(1 - pair_weight))
+        at = np.flatnonzero(pairs >= 0)
+        counts = common.pairs.counts(pairs[at])
+        at, counts = at[counts > 0], counts[counts > 0]
+        after = np.minimum(1, counts / common.counts[before[at]])
+        gain[at] = np.log10(1 - pair_weight + pair_weight * after / single[at])
+        starts = np.cumsum([0, *lengths[:-1]])
+        sums = [np.add.reduceat(c, starts).tolist() for c in (known.astype(np.int64), np.log10(single), gain)]
+        yield from zip(lengths, *sums, strict=True)
+
     def common_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
         for batch in batches:
-            out = []
+            out, block = [], []
             for text in as_bytes(batch.column(2)):
-                tokens = tokens_of(text)
-                words, before, pairs = common.pair_keys(tokens)
-                known = words >= 0
-                share = (common.counts[words[known]] + 0.5) / mass
-                gain = np.full(len(tokens), np.log10(1 - pair_weight))
-                at = np.flatnonzero(pairs >= 0)
-                counts = common.pairs.counts(pairs[at])
-                at, counts = at[counts > 0], counts[counts > 0]
-                single = (common.counts[words[at]] + 0.5) / mass
-                after = np.minimum(1, counts / common.counts[before[at]])
-                gain[at] = np.log10(1 - pair_weight + pair_weight * after / single)
-                out.append((len(tokens), int(known.sum()), float(np.log10(share).sum()), float(gain.sum())))
+                block.append(tokens_of(text))
+                if len(block) == 64 or sum(map(len, block)) > BLOCK:
+                    out += scored(block)
+                    block = []
+            if block:
+                out += scored(block)
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
             columns = [pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types]
             yield pa.record_batch([batch.column(0), batch.column(1), *columns], ["row", "id", "n_tokens", "known", "base", "gain"])
@@ -194,7 +205,7 @@ def score_texts(
         numbers = shared.value.numbers
         for batch in batches:
             owners, found = [], []
-            for row, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
+            for row, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(2)), strict=True):
                 rare = Counter(t for t in tokens_of(text) if t not in numbers)
                 owners += [row] * len(rare)
                 found += rare.items()
@@ -202,7 +213,8 @@ def score_texts(
             yield pa.record_batch([pa.array(owners, pa.int64()), pa.array(names, pa.binary()), pa.array(counts, pa.int64())], ["row", "token", "times"])
 
     common = rows.mapInArrow(common_part, f"row long, id {id_type}, n_tokens long, known long, base double, gain double")
-    rare = rows.select("row", "text").mapInArrow(rare_words, "row long, token binary, times long")
+    # both passes take the same columns, so that rows keep their numbers
+    rare = rows.mapInArrow(rare_words, "row long, token binary, times long")
     n = F.coalesce("n", F.lit(0))
     rest = (
         rare.join(model.words, "token", "left")

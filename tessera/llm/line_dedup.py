@@ -42,7 +42,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = rows.select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     starts = _ranked(lines, min_lines)
     place = F.struct("id", "row", "pos")
-    first = starts.groupBy("rank").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # the second key follows from the first; with it the join shuffles both sides anew and a very common run can be split
+    first = starts.groupBy("rank", F.pmod("rank", F.lit(64))).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = starts.join(first.select("rank", "first"), "rank").where(place > F.col("first"))
     removed = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (min_lines - 1))).alias("pos")).distinct()
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tessera.llm.text import as_bytes, run_hashes
 from tessera.sources.checkpoints import store
 
+PARTS = 64
+
 
 def anchor_length(window: int) -> int:
     """Long enough that neighbouring anchors of repeated text always touch."""
@@ -104,7 +106,9 @@ def drop_repeated_passages(
                 yield pa.record_batch(columns, ["row", "id", "at", "anchor"])
 
     anchors = known.mapInArrow(index, f"row long, id {id_type}, at int, anchor long")
-    first = anchors.groupBy("anchor").agg(F.min(F.struct("id", "row", "at")).alias("first"), F.max("id").alias("last_id"))
+    # PARTS follow from the key and change no group, but make the joins below shuffle both sides by the key
+    # alone, which lets adaptive execution split a passage that very many documents have
+    first = anchors.groupBy("anchor", F.pmod("anchor", F.lit(PARTS))).agg(F.min(F.struct("id", "row", "at")).alias("first"), F.max("id").alias("last_id"))
     shared = anchors.join(first.where("first.id < last_id").select("anchor", "first"), "anchor")
     repeats = shared.groupBy("row").agg(
         F.collect_list(F.struct("at", F.col("first.row").alias("source"), F.col("first.at").alias("source_at"), (F.col("first.id") < F.col("id")).alias("earlier"))).alias("repeats")
@@ -126,7 +130,7 @@ def drop_repeated_passages(
                 yield pa.record_batch([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int32()), pa.array(hashes)], ["row", "id", "start", "run"])
 
     windows = subjects.mapInArrow(boundaries, f"row long, id {id_type}, start int, run long")
-    earliest = windows.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    earliest = windows.groupBy("run", F.pmod("run", F.lit(PARTS))).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").select("run", "first_id")
     crossing = windows.join(earliest, "run").where("id > first_id").groupBy("row").agg(F.collect_list("start").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
