@@ -80,8 +80,11 @@ class BenchmarkIndex:
         """``(item id, coverage)`` of the items found in ``text``."""
         get = self.numbers.get
         doc = np.fromiter((get(w, 0) for w in words_of(text)), np.int64)
-        known = np.convolve(doc > 0, np.ones(self.shortest, np.int64), "valid") if len(doc) >= self.shortest else np.empty(0)
-        hashes, candidates = run_hashes(doc, self.shortest), np.flatnonzero(known == self.shortest)
+        seen = np.cumsum(np.append(0, doc > 0))
+        candidates = np.flatnonzero(seen[self.shortest :] - seen[: -self.shortest] == self.shortest)
+        if not len(candidates):
+            return
+        hashes = run_hashes(doc, self.shortest)
         starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for j in candidates[np.isin(hashes[candidates], self.hashes)].tolist():
             for k, i in self.places[int(hashes[j])]:

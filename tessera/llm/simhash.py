@@ -139,8 +139,11 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
     but join the same fingerprints into the same groups.
     """
     spark = distinct.sparkSession
-    depth = max(0, int(np.ceil(np.log2(max(1, distinct.count()) / SHARD_ROWS))))
-    sample = [r[0] for r in distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_ROWS if depth else 0).collect()]
+    total = distinct.count()
+    depth = max(0, int(np.ceil(np.log2(max(1, total) / SHARD_ROWS))))
+    # about SAMPLE_ROWS fingerprints, however many there are
+    sampled = F.pmod(F.xxhash64("fingerprint"), F.lit(total // SAMPLE_ROWS + 1)) == 0
+    sample = [r[0] for r in distinct.where(sampled).select("fingerprint").collect()] if depth else []
     tree = spark.sparkContext.broadcast(grow(np.array(sample, np.int64).view(np.uint64), depth))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
