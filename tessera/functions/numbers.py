@@ -23,8 +23,9 @@ from tessera.functions.text import WHITESPACE_CLASS
 
 _WS = f"[{WHITESPACE_CLASS}]*"
 # A decimal number with optional surrounding ASCII white space; group 1 is the number.
-DECIMAL_PATTERN = rf"^{_WS}([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){_WS}$"
-INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}$"
+# \z, unlike $, does not match before a final line break.
+DECIMAL_PATTERN = rf"^{_WS}([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?){_WS}\z"
+INTEGER_PATTERN = rf"^{_WS}([+-]?[0-9]+){_WS}\z"
 _MAX_DOUBLE = sys.float_info.max
 
 

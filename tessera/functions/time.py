@@ -17,7 +17,7 @@ _DATE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _EVENT_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"(?: [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-    r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2}:[0-9]{2})$"
+    r"|T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?[+-][0-9]{2}:[0-9]{2})\z"
 )
 
 MICROS_PER_SECOND = 1_000_000

@@ -4,11 +4,8 @@
   1% relative standard deviation; small sets are counted almost exactly.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna) with an accuracy of
   10 000, i.e. a rank error of at most n / 10 000.
-* Heavy hitters use Misra-Gries summaries: every partition keeps at most
-  ``k`` counters in one pass over its rows, and the summaries are merged by
-  summing counts per key.  Each estimate is below the true count by at most
-  N / (k + 1), and a key missing from every summary has fewer than
-  N / (k + 1) rows.
+* Heavy hitters come from Spark's frequent-items sketch, which keeps a bounded
+  number of counters and is merged across tasks.
 * Term/category Jaccard indices are estimated from MinHash signatures: the
   fraction of ``n_hashes`` hash functions whose minimum over the two
   document sets agree.
@@ -17,22 +14,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.time import day_of_month
 
 DISTINCT_RSD = 0.01
+# Sketches of 2 ** 14 registers err by about 0.8% and stay small for terms in few documents.
+DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_docs_per_term(doc_terms: DataFrame) -> DataFrame:
     """``(term_id, approx_docs)``: estimated distinct documents per term."""
     return doc_terms.groupBy("term_id").agg(
-        F.approx_count_distinct("doc_id", DISTINCT_RSD).cast("double").alias("approx_docs")
+        F.hll_sketch_estimate(F.hll_sketch_agg("doc_id", DISTINCT_LG_K)).cast("double").alias("approx_docs")
     )
 
 
@@ -56,43 +53,21 @@ def approx_speed_quantiles_per_station(clean: DataFrame) -> DataFrame:
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """One partition's Misra-Gries summary (at most ``k`` counters) and its row count."""
-    counters = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = batch["key"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame(
-        {
-            "key": list(counters.index) + [None],
-            "n": list(counters.to_numpy()) + [rows],
-            "is_total": [False] * len(counters) + [True],
-        }
-    )
-
-
 def heavy_hitters(keys: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
     """``(key, approx_count)`` for keys holding at least ``support`` of the rows of ``keys``.
 
-    ``keys`` has one column ``key`` (nulls excluded by the caller).  With
-    ``k = ceil(1 / error)`` counters per partition, every reported count is
-    within ``error * N`` below the truth, every key with at least
-    ``support * N`` rows is reported, and no key below ``support - error``
-    can be.
+    ``keys`` has one column ``key`` (nulls excluded by the caller).  One
+    aggregate counts the rows and keeps the ``10 / error`` most frequent keys,
+    whose counts are off by less than ``error`` times the rows.
     """
-    k = math.ceil(1 / error)
-    summaries = keys.select(F.col("key").cast("string").alias("key")).mapInPandas(
-        lambda it: _misra_gries(it, k), "key string, n long, is_total boolean"
+    found = keys.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.call_function("approx_top_k", F.col("key"), F.lit(math.ceil(2 / support)), F.lit(math.ceil(10 / error))).alias("top"),
+    )
+    floor = (support - error) * F.col("rows")
+    return found.select("rows", F.inline("top")).where(F.col("count") >= floor).select(
+        F.col("item").alias("key"), F.col("count").cast("double").alias("approx_count")
     )
-    total = summaries.where(F.col("is_total")).select(F.sum("n"))
-    merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("n").alias("approx_count"))
-    floor = (F.lit(support) - F.lit(1.0 / (k + 1))) * total.scalar()
-    return merged.where(F.col("approx_count") >= floor).select("key", F.col("approx_count").cast("double"))
 
 
 def approx_heavy_vessels(clean: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:

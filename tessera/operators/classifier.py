@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.checkpoints import materialize
+
 ALPHA = 0.01
 
 
@@ -74,7 +76,8 @@ def train_naive_bayes(features: DataFrame, labels: DataFrame, alpha: float = ALP
             - (F.log(a) - F.log(F.col("n_t") + a))
         ).alias("delta"),
     )
-    labels_per_doc = labels.count() / max(labels.select("doc_id").distinct().count(), 1)
+    n_labels, n_labelled = labels.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    labels_per_doc = n_labels / max(n_labelled, 1)
     return {
         "terms": terms,
         "categories": cats.drop("n_c"),
@@ -124,8 +127,8 @@ def category_classifier(doc_terms: DataFrame, doc_categories: DataFrame) -> Data
     ``doc_categories`` ``(doc_id, category)``.  Only documents with both a
     vector and a category take part; held-out labels are never read.
     """
-    features = first_vectors(doc_terms)
-    labels = doc_categories.select("doc_id", "category").distinct()
+    features = materialize(first_vectors(doc_terms))
+    labels = materialize(doc_categories.select("doc_id", "category").distinct())
     with_both = features.select("doc_id").distinct().join(labels.select("doc_id").distinct(), "doc_id")
     train_ids = with_both.where(~held_out(F.col("doc_id")))
     test_ids = with_both.where(held_out(F.col("doc_id")))

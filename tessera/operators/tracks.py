@@ -29,7 +29,7 @@ from tessera.functions.time import (
 from tessera.operators.common import computed_once
 from tessera.operators.sequences import segments, with_previous
 
-MMSI_PATTERN = r"^[0-9]{9}$"
+MMSI_PATTERN = r"^[0-9]{9}\z"
 # Speed over ground of 102.3 knots or more means "not available".
 SOG_NOT_AVAILABLE = 102.3
 KNOTS_PER_KMH = 1 / 1.852

@@ -32,21 +32,19 @@ from pyspark.sql import types as T
 
 from tessera.functions.time import micros_to_date, micros_to_timestamp
 from tessera.operators.tracks import typed_reports, valid_mmsi
+from tessera.sources.files import path_exists
 from tessera.sources.positions import POSITION_SCHEMA, read_positions_csv
 
 TYPED_COLUMNS = [
     "seq", "event_time", "date", "station", "mmsi", "latitude", "longitude", "sog", "cog", "heading", "status",
 ]
+TYPED_SCHEMA = (
+    "seq long, event_time timestamp, date date, station long, mmsi string, latitude double, longitude double, "
+    "sog double, cog double, heading double, status string"
+)
 _MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("batch", T.StringType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def typed_positions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split distinct log records into ``(typed, quarantine)``.
 
@@ -70,7 +68,7 @@ def typed_positions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def pending_files(spark: SparkSession, log_folder: str, manifest_path: str) -> list[str]:
     """Log files in ``log_folder`` not yet recorded in the manifest, sorted."""
     files = sorted(spark.read.schema(POSITION_SCHEMA).csv(log_folder).inputFiles())
-    if not _exists(spark, manifest_path):
+    if not path_exists(spark, manifest_path):
         return files
     done = spark.read.parquet(manifest_path).select("file")
     listed = spark.createDataFrame([(f,) for f in files], "file string")
@@ -84,26 +82,31 @@ def ingest_batch(
     raw = read_positions_csv(spark, files, schema=POSITION_SCHEMA)
     good, bad = typed_positions(raw)
     good = good.withColumn("batch", F.lit(batch))
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         # Only dates this batch touches can hold its seqs: the semi-join on the
         # partition column lets dynamic partition pruning skip all other dates.
         dates = good.select("date").distinct()
         stored = (
-            spark.read.parquet(table_path)
+            spark.read.schema(good.schema).parquet(table_path)
             .where(F.col("batch") != batch)
             .select("date", "seq")
             .join(dates, "date", "left_semi")
         )
         good = good.join(stored, ["date", "seq"], "left_anti")
     (
-        good.write.mode("overwrite")
+        # large dates get several files, small ones share a task
+        good.hint("rebalance", F.col("date"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "batch")
         .parquet(table_path)
     )
+    bad = bad.withColumn("batch", F.lit(batch))
+    if path_exists(spark, quarantine_path):
+        held = spark.read.schema(bad.schema).parquet(quarantine_path).where(F.col("batch") != batch)
+        bad = bad.join(held.select("seq"), "seq", "left_anti")
     (
-        bad.withColumn("batch", F.lit(batch))
-        .write.mode("overwrite")
+        bad.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(quarantine_path)
@@ -125,7 +128,7 @@ def ingest_positions(
 
 def read_typed_positions(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed position table in its published column order."""
-    return spark.read.parquet(table_path).select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_SCHEMA).parquet(table_path).select(*TYPED_COLUMNS)
 
 
 def main(argv: list[str]) -> int:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.formats import delimited_line, java_double_text
 from tessera.operators import parse, relevance
+from tessera.sources.files import refuse_existing
 from tessera.sources.lines import read_lines, read_lines_unnumbered
 from tessera.sources.sinks import write_lines
 
@@ -48,19 +49,21 @@ def run_relevance_job(
     """Run the job and return the written lines, read back from ``output_path``.
 
     The scoring reads each input once and needs no line numbers; only the
-    quarantine numbers lines.  Both outputs refuse existing folders.
+    quarantine, by default beside the output with the ending ``-malformed``,
+    numbers lines.  Both outputs refuse existing folders.
     """
+    quarantine_path = quarantine_path or f"{output_path.rstrip('/')}-malformed"
+    refuse_existing(spark, output_path, quarantine_path)
     lines = relevance_lines(
         read_lines_unnumbered(spark, topics_path),
         read_lines_unnumbered(spark, vectors_path),
         read_lines_unnumbered(spark, stems_path),
     )
     write_lines(lines, output_path)
-    if quarantine_path is not None:
-        bad = parse.malformed_lines(
-            read_lines(spark, topics_path), read_lines(spark, vectors_path), read_lines(spark, stems_path)
-        )
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+    bad = parse.malformed_lines(
+        read_lines(spark, topics_path), read_lines(spark, vectors_path), read_lines(spark, stems_path)
+    )
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     return spark.read.option("lineSep", "\n").text(output_path).select(F.col("value").alias("line"))
 
 

@@ -10,23 +10,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one task per core.
-
-    A table stored as one small file is scanned by a single task, so every
-    regex and cast downstream would run on one core.  When the scan has
-    fewer splits than the cluster's default parallelism, rows are dealt
-    round-robin to that many partitions.  Large inputs already have more
-    splits than cores and are returned untouched, with no extra shuffle.
-    Filters and column pruning still reach the scan.  Worth it only where
-    per-row work outweighs one shuffle of the raw rows (trajectory parsing).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; columns are pruned and filters pushed by Catalyst."""
     return spark.read.parquet(table_path(folder, name))

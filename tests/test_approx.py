@@ -90,7 +90,9 @@ def test_minhash_jaccard_close_to_exact(spark):
     d = tables("sf0.01")
     exact = relevance.distinct_term_category_relevance(spark, d).select("category", "term_id", "stem", "jaccard")
     est = approx.approx_term_category_jaccard(spark, d)
-    joined = exact.join(est, ["category", "term_id", "stem"], "inner")
-    stats = joined.agg(F.avg(F.abs(F.col("jaccard") - F.col("approx_jaccard"))).alias("mae"), F.count("*").alias("n")).first()
-    assert stats["n"] > 0
-    assert stats["mae"] < 0.1
+    joined = exact.join(est, ["category", "term_id", "stem"], "left").fillna(0.0, subset=["approx_jaccard"])
+    stats = joined.agg(
+        F.avg(F.abs(F.col("jaccard") - F.col("approx_jaccard"))).alias("mae"), F.avg("jaccard").alias("mean"), F.corr("jaccard", "approx_jaccard").alias("r")
+    ).first()
+    # an answer of all zeros would be off by the mean index
+    assert stats["mae"] < 0.7 * stats["mean"] and stats["r"] > 0.7
