@@ -119,7 +119,7 @@ def learn_languages(
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
     counts = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    common = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total")).toPandas()
+    common = counts.join(totals, "lang").where(F.col("n") >= min_share * F.col("total")).toArrow().to_pandas()
     known = {lang: own["gram"].to_numpy(np.uint32) for (_, lang), own in common.assign(order=-common["total"]).groupby(["order", "lang"])}
     return LanguageFilter.of(known, slot_bits)
 
