@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +79,15 @@ class BenchmarkIndex:
 
     def search(self, text: bytes, min_coverage: float) -> Iterator[tuple[object, float]]:
         """``(item id, coverage)`` of the items found in ``text``."""
-        get = self.numbers.get
-        doc = np.fromiter((get(w, 0) for w in words_of(text)), np.int64)
+        doc = np.fromiter(map(self.numbers.get, words_of(text), repeat(0)), np.int64)
         seen = np.cumsum(np.append(0, doc > 0))
         candidates = np.flatnonzero(seen[self.shortest :] - seen[: -self.shortest] == self.shortest)
-        if not len(candidates):
+        if not len(candidates) or not len(self.hashes):
             return
         hashes = run_hashes(doc, self.shortest)
+        nearest = np.minimum(np.searchsorted(self.hashes, hashes[candidates]), len(self.hashes) - 1)
         starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for j in candidates[np.isin(hashes[candidates], self.hashes)].tolist():
+        for j in candidates[self.hashes[nearest] == hashes[candidates]].tolist():
             for k, i in self.places[int(hashes[j])]:
                 starts[k].append((i, j))
         for k, pairs in sorted(starts.items()):
