@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.metrics import jaccard, union_size
+from tessera.operators.ranking import top_k_per_group
 
 
 def docs_per_category(doc_categories: DataFrame) -> DataFrame:
@@ -47,16 +48,19 @@ def term_category_overlap(doc_terms: DataFrame, doc_categories: DataFrame) -> Da
     return pairs.groupBy("term_id", "category").agg(F.count(F.lit(1)).alias("n_both"))
 
 
-def relevance_counts(doc_terms: DataFrame, doc_categories: DataFrame) -> DataFrame:
-    """``(term_id, category, n_both, n_term, n_category)`` with row-count semantics.
+def by_document(rows: DataFrame, column: str) -> DataFrame:
+    """``(doc_id, column)`` hash-partitioned by document.
 
-    The entries are hash-partitioned by document once; the pair join and the
-    per-term sizes both read that one exchange, so the largest input is
-    scanned and parsed once instead of twice.
+    Removing repeats, joins on the document and counts can all start from this
+    one exchange, so the input is scanned and parsed once.
     """
-    # Parsed entries always carry a document id; stating it keeps both branches
-    # identical (the join would otherwise add the filter to one of them only).
-    entries = doc_terms.select("doc_id", "term_id").where(F.col("doc_id").isNotNull()).repartition("doc_id")
+    # Parsed rows always carry a document id; stating it keeps all uses
+    # identical (a join would otherwise add the filter to one of them only).
+    return rows.select("doc_id", column).where(F.col("doc_id").isNotNull()).repartition("doc_id")
+
+
+def relevance_counts(entries: DataFrame, doc_categories: DataFrame) -> DataFrame:
+    """``(term_id, category, n_both, n_term, n_category)`` of ``entries`` that come from :func:`by_document`."""
     return (
         term_category_overlap(entries, doc_categories)
         .join(docs_per_term(entries), "term_id", "inner")
@@ -80,7 +84,7 @@ def term_category_relevance(
     missing from the dictionary are dropped and repeated dictionary rows
     repeat the result.
     """
-    scored = score(relevance_counts(doc_terms, doc_categories), "n_term", "n_category")
+    scored = score(relevance_counts(by_document(doc_terms, "term_id"), doc_categories), "n_term", "n_category")
     return scored.join(term_stems.select("term_id", "stem"), "term_id", "inner").select(
         "category", "stem", "jaccard"
     )
@@ -90,8 +94,8 @@ def distinct_relevance(
     doc_terms: DataFrame, doc_categories: DataFrame, term_stems: DataFrame
 ) -> DataFrame:
     """``(category, term_id, stem, n_both, jaccard)`` over distinct pairs (true sets)."""
-    terms = doc_terms.select("doc_id", "term_id").distinct()
-    cats = doc_categories.select("doc_id", "category").distinct()
+    terms = by_document(doc_terms, "term_id").distinct()
+    cats = by_document(doc_categories, "category").distinct()
     stems = term_stems.select("term_id", "stem").distinct()
     scored = score(relevance_counts(terms, cats), "n_term", "n_category")
     return scored.join(stems, "term_id", "inner").select("category", "term_id", "stem", "n_both", "jaccard")
@@ -106,14 +110,9 @@ def stem_category_relevance(
     dictionary; term ids sharing a stem are merged.
     """
     stems = term_stems.select("term_id", "stem").distinct()
-    doc_stems = (
-        doc_terms.select("doc_id", "term_id")
-        .distinct()
-        .join(stems, "term_id", "inner")
-        .select("doc_id", F.col("stem").alias("term_id"))
-        .distinct()
-    )
-    cats = doc_categories.select("doc_id", "category").distinct()
+    stemmed = doc_terms.select("doc_id", "term_id").join(stems, "term_id", "inner")
+    doc_stems = by_document(stemmed.select("doc_id", F.col("stem").alias("term_id")), "term_id").distinct()
+    cats = by_document(doc_categories, "category").distinct()
     scored = score(relevance_counts(doc_stems, cats), "n_term", "n_category")
     return scored.select(
         "category",
@@ -125,6 +124,24 @@ def stem_category_relevance(
     )
 
 
+def suggest_missing_categories(doc_terms: DataFrame, doc_categories: DataFrame, k: int = 3) -> DataFrame:
+    """``(doc_id, rank, category, score)``: up to ``k`` categories for each document with terms but no category.
+
+    A category's score is the mean set-based relevance of the document's
+    distinct terms to it, rounded to 9 decimals; equal scores rank by name.
+    """
+    terms = by_document(doc_terms, "term_id").distinct()
+    cats = by_document(doc_categories, "category").distinct()
+    relevance = score(relevance_counts(terms, cats), "n_term", "n_category").select("term_id", "category", "jaccard")
+    unlabelled = terms.join(cats, "doc_id", "left_anti")
+    sizes = unlabelled.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_terms"))
+    sums = unlabelled.join(relevance, "term_id").groupBy("doc_id", "category").agg(F.sum("jaccard").alias("total"))
+    scored = sums.join(sizes, "doc_id").select("doc_id", "category", F.round(F.col("total") / F.col("n_terms"), 9).alias("score"))
+    # a document's candidates are at most the categories, so one task can rank them
+    best = top_k_per_group(scored.where("score > 0"), ["doc_id"], [F.desc("score"), F.asc("category")], k, spread=1)
+    return best.select("doc_id", "rank", "category", "score")
+
+
 def category_pair_overlap(doc_categories: DataFrame) -> DataFrame:
     """``(category_a, category_b, n_a, n_b, n_both, jaccard)`` for co-occurring categories.
 

@@ -8,6 +8,9 @@ window over ``partitionBy(key)`` would hand one task every row of a busy key
 and the bucket boundaries are stitched with a small per-bucket summary
 table: one row per non-empty (key, bucket), sorted per key.  Results are
 exact.
+
+The bucket is a column of the input.  Where the input is already partitioned
+by key and bucket, rows and summary both read that one exchange.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket(order_col: str, bucket_size: int) -> Column:
+def bucket_of(order_col: str, bucket_size: int) -> Column:
+    """Number of the slice of ``bucket_size`` order values that a row lies in."""
     return F.floor(F.col(order_col) / F.lit(bucket_size)).cast("long")
 
 
@@ -27,37 +31,36 @@ def with_previous(
     keys: Sequence[str],
     order_col: str,
     carry: Sequence[str],
-    bucket_size: int,
+    bucket: str,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Add ``prev_<c>`` for ``order_col`` and every ``carry`` column: the values of the previous row.
 
     Rows are ordered by ``order_col`` within each key (ties must not occur).
-    The first row of a key gets nulls.
+    The first row of a key gets nulls.  ``bucket`` names a column that never
+    falls while ``order_col`` grows.
     """
     keys = list(keys)
     cols = [order_col, *[c for c in carry if c != order_col]]
-    b = "_bucket"
-    rows = df.withColumn(b, _bucket(order_col, bucket_size))
-    inner = Window.partitionBy(*keys, b).orderBy(order_col)
-    rows = rows.withColumns({f"{prefix}{c}": F.lag(c).over(inner) for c in cols}).withColumn(
+    inner = Window.partitionBy(*keys, bucket).orderBy(order_col)
+    rows = df.withColumns({f"{prefix}{c}": F.lag(c).over(inner) for c in cols}).withColumn(
         "_first_in_bucket", F.row_number().over(inner) == 1
     )
     # Last row of every non-empty bucket, then the last row of the bucket before it.
     tails = [F.max(order_col).alias(f"_t_{order_col}")] + [F.max_by(c, order_col).alias(f"_t_{c}") for c in cols[1:]]
-    last = rows.groupBy(*keys, b).agg(*tails).select(
-        *keys, b, F.struct(*[F.col(f"_t_{c}").alias(c) for c in cols]).alias("_last")
+    last = df.groupBy(*keys, bucket).agg(*tails).select(
+        *keys, bucket, F.struct(*[F.col(f"_t_{c}").alias(c) for c in cols]).alias("_last")
     )
-    per_key = Window.partitionBy(*keys).orderBy(b)
-    last = last.select(*keys, b, F.lag("_last").over(per_key).alias("_before"))
-    stitched = rows.join(last, [*keys, b], "left")
+    per_key = Window.partitionBy(*keys).orderBy(bucket)
+    last = last.select(*keys, bucket, F.lag("_last").over(per_key).alias("_before"))
+    stitched = rows.join(last, [*keys, bucket], "left")
     out = stitched.withColumns(
         {
             f"{prefix}{c}": F.when(F.col("_first_in_bucket"), F.col("_before")[c]).otherwise(F.col(f"{prefix}{c}"))
             for c in cols
         }
     )
-    return out.drop(b, "_first_in_bucket", "_before")
+    return out.drop("_first_in_bucket", "_before")
 
 
 def running_max_before(
@@ -65,25 +68,23 @@ def running_max_before(
     order_col: str,
     value_col: str,
     out_col: str,
-    bucket_size: int,
+    bucket: str,
 ) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over all rows with a smaller ``order_col`` (whole table).
 
-    The global order is cut into buckets of ``bucket_size`` order values;
-    the prefix maximum over earlier buckets comes from a one-row-per-bucket
-    summary, so no task ever holds more than one bucket of rows.
+    The column ``bucket`` cuts the global order into slices; the prefix
+    maximum over earlier ones comes from a summary of one row per bucket, so
+    no task ever holds more than one bucket of rows.
     """
-    b = "_bucket"
-    rows = df.withColumn(b, _bucket(order_col, bucket_size))
-    inner = Window.partitionBy(b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in_bucket", F.max(value_col).over(inner))
-    totals = rows.groupBy(b).agg(F.max(value_col).alias("_bucket_max"))
-    earlier = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(b, F.max("_bucket_max").over(earlier).alias("_earlier"))
-    out = rows.join(totals, [b], "left").withColumn(
+    inner = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_in_bucket", F.max(value_col).over(inner))
+    totals = df.groupBy(bucket).agg(F.max(value_col).alias("_bucket_max"))
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(bucket, F.max("_bucket_max").over(earlier).alias("_earlier"))
+    out = rows.join(totals, [bucket], "left").withColumn(
         out_col, F.greatest(F.col("_in_bucket"), F.col("_earlier"))
     )
-    return out.drop(b, "_in_bucket", "_earlier")
+    return out.drop("_in_bucket", "_earlier")
 
 
 def segments(
@@ -92,7 +93,7 @@ def segments(
     order_col: str,
     carry: Sequence[str],
     starts,
-    bucket_size: int,
+    bucket: str,
     prefix: str = "prev_",
 ) -> DataFrame:
     """Previous row and segment start in one pass.
@@ -111,10 +112,8 @@ def segments(
     """
     keys = list(keys)
     cols = [order_col, *[c for c in carry if c != order_col]]
-    b = "_bucket"
-    inner = Window.partitionBy(*keys, b).orderBy(order_col)
-    rows = df.withColumn(b, _bucket(order_col, bucket_size))
-    rows = rows.withColumns({f"{prefix}{c}": F.lag(c).over(inner) for c in cols}).withColumn(
+    inner = Window.partitionBy(*keys, bucket).orderBy(order_col)
+    rows = df.withColumns({f"{prefix}{c}": F.lag(c).over(inner) for c in cols}).withColumn(
         "_first", F.row_number().over(inner) == 1
     )
     inner_start = F.when(
@@ -127,14 +126,14 @@ def segments(
     ends = [F.min(order_col).alias(f"_h_{order_col}"), F.max(order_col).alias(f"_t_{order_col}")]
     for c in cols[1:]:
         ends += [F.min_by(c, order_col).alias(f"_h_{c}"), F.max_by(c, order_col).alias(f"_t_{c}")]
-    summary = rows.groupBy(*keys, b).agg(*ends, F.max("_start_in").alias("_max_in")).select(
+    summary = rows.groupBy(*keys, bucket).agg(*ends, F.max("_start_in").alias("_max_in")).select(
         *keys,
-        b,
+        bucket,
         F.struct(*[F.col(f"_h_{c}").alias(c) for c in cols]).alias("_head"),
         F.struct(*[F.col(f"_t_{c}").alias(c) for c in cols]).alias("_tail"),
         "_max_in",
     )
-    per_key = Window.partitionBy(*keys).orderBy(b)
+    per_key = Window.partitionBy(*keys).orderBy(bucket)
     summary = summary.withColumn("_before", F.lag("_tail").over(per_key))
     head_start = F.when(
         starts(lambda c: F.col("_before")[c], lambda c: F.col("_head")[c]), F.col("_head")[order_col]
@@ -144,8 +143,8 @@ def segments(
     )
     summary = summary.withColumn(
         "_carried", F.max("_bucket_max").over(per_key.rowsBetween(Window.unboundedPreceding, -1))
-    ).select(*keys, b, "_before", "_head_start", "_carried")
-    out = rows.join(summary, [*keys, b], "left")
+    ).select(*keys, bucket, "_before", "_head_start", "_carried")
+    out = rows.join(summary, [*keys, bucket], "left")
     out = out.withColumns(
         {
             **{
@@ -156,4 +155,4 @@ def segments(
             "_segment": F.greatest(F.col("_head_start"), F.col("_run_in"), F.col("_carried")),
         }
     )
-    return out.drop(b, "_first", "_start_in", "_run_in", "_before", "_head_start", "_carried")
+    return out.drop("_first", "_start_in", "_run_in", "_before", "_head_start", "_carried")

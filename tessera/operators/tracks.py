@@ -27,15 +27,13 @@ from tessera.functions.time import (
     truncate_micros,
 )
 from tessera.operators.common import computed_once
-from tessera.operators.sequences import segments, with_previous
+from tessera.operators.sequences import bucket_of, running_max_before, segments, with_previous
 
 MMSI_PATTERN = r"^[0-9]{9}\z"
 # Speed over ground of 102.3 knots or more means "not available".
 SOG_NOT_AVAILABLE = 102.3
 KNOTS_PER_KMH = 1 / 1.852
-# Consecutive-point windows run per vessel and UTC day, stitched across days.
-SEQUENCE_BUCKET = MICROS_PER_DAY
-
+MEASURES = ["station", "latitude", "longitude", "sog", "cog", "heading", "status"]
 TRACK_COLUMNS = ["mmsi", "event_time", "seq", "station", "latitude", "longitude", "sog", "cog", "heading", "status"]
 
 
@@ -90,24 +88,22 @@ def typed_reports(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     return computed_once(checked, [c for c in names if c not in ("seq", "mmsi", "status")])
 
 
-def track_points_micros(raw: DataFrame) -> DataFrame:
-    """Track points with the event time as ``_t`` (epoch microseconds).
+def track_points_micros(raw: DataFrame, measures: list[str] = MEASURES) -> DataFrame:
+    """``(mmsi, _day, _t, seq, *measures)``: track points with the event time in epoch microseconds.
 
-    Usability is applied inside the aggregate (unusable rows contribute
-    null to ``min``) rather than as a filter before it: a filter on parsed
-    columns would be pushed below the parsing projection and parse every
-    value again.  Groups without a usable row are dropped afterwards.
+    Reports are partitioned by vessel and UTC day once.  Choosing the first
+    copy, windows over consecutive points and their daily summaries all work
+    inside these partitions.
     """
-    typed = typed_reports(raw)
-    usable = (
-        valid_mmsi(F.col("mmsi"))
-        & F.col("_t").isNotNull()
-        & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()
-    )
-    rest = ["seq", "station", "latitude", "longitude", "sog", "cog", "heading", "status"]
-    first = typed.groupBy("mmsi", "_t").agg(F.min(F.when(usable, F.struct(*rest))).alias("_p"))
-    return first.where(F.col("_p").isNotNull()).select("mmsi", "_t", *[F.col("_p")[c].alias(c) for c in rest])
+    names = ["seq", "_t", "mmsi", *dict.fromkeys(["latitude", "longitude", *measures])]
+    # the null check on the vessel id is what a join on it would add to one of its sides only
+    usable = F.col("mmsi").isNotNull() & valid_mmsi(F.col("mmsi"))
+    for c in ("_t", "latitude", "longitude"):
+        usable &= F.col(c).isNotNull()
+    reports = typed_reports(raw, names).where(usable).withColumn("_day", bucket_of("_t", MICROS_PER_DAY))
+    kept = ["seq", *measures]
+    first = reports.repartition("mmsi", "_day").groupBy("mmsi", "_day", "_t").agg(F.min(F.struct(*kept)).alias("_p"))
+    return first.select("mmsi", "_day", "_t", *[F.col("_p")[c].alias(c) for c in kept])
 
 
 def track_points(raw: DataFrame) -> DataFrame:
@@ -121,7 +117,7 @@ def track_points(raw: DataFrame) -> DataFrame:
 def consecutive_legs(points: DataFrame, carry: list[str]) -> DataFrame:
     """Each point with its predecessor's ``_t`` and ``carry`` columns, and the leg length in km."""
     cols = sorted(set(carry) | {"latitude", "longitude"})
-    legs = with_previous(points, ["mmsi"], "_t", cols, SEQUENCE_BUCKET)
+    legs = with_previous(points, ["mmsi"], "_t", cols, "_day")
     return legs.withColumn(
         "leg_km",
         F.when(
@@ -134,10 +130,11 @@ def consecutive_legs(points: DataFrame, carry: list[str]) -> DataFrame:
 def track_distance_per_vessel_day(points: DataFrame) -> DataFrame:
     """``(mmsi, date, n_points, distance_km)``; a leg counts on the date of its later point."""
     legs = consecutive_legs(points, [])
-    return legs.groupBy("mmsi", micros_to_date("_t").alias("date")).agg(
+    days = legs.groupBy("mmsi", "_day").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.sum("leg_km"), F.lit(0.0)).alias("distance_km"),
     )
+    return days.select("mmsi", F.date_from_unix_date(F.col("_day").cast("int")).alias("date"), "n_points", "distance_km")
 
 
 def implied_speed_jumps(points: DataFrame, max_knots: float = 60.0) -> DataFrame:
@@ -159,7 +156,7 @@ def implied_speed_jumps(points: DataFrame, max_knots: float = 60.0) -> DataFrame
 
 def status_transitions(points: DataFrame) -> DataFrame:
     """``(from_status, to_status, n_transitions, n_vessels)`` between consecutive points."""
-    legs = with_previous(points, ["mmsi"], "_t", ["status"], SEQUENCE_BUCKET)
+    legs = with_previous(points, ["mmsi"], "_t", ["status"], "_day")
     changes = legs.where(
         F.col("prev_status").isNotNull() & F.col("status").isNotNull() & (F.col("prev_status") != F.col("status"))
     )
@@ -180,7 +177,7 @@ def vessel_sessions(points: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     def starts(prev, cur):
         return prev("_t").isNull() | (cur("_t") - prev("_t") > gap)
 
-    seg = segments(points, ["mmsi"], "_t", ["latitude", "longitude"], starts, SEQUENCE_BUCKET)
+    seg = segments(points, ["mmsi"], "_t", ["latitude", "longitude"], starts, "_day")
     leg = haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude"))
     inner_leg = F.when(F.col("_start").isNull(), leg)
     return seg.groupBy("mmsi", "_segment").agg(
@@ -212,7 +209,7 @@ def vessel_stops(
         broken = prev("_t").isNull() | ~F.coalesce(prev("_still"), F.lit(False)) | (cur("_t") - prev("_t") > gap)
         return ~cur("_still") | broken
 
-    seg = segments(with_still, ["mmsi"], "_t", ["_still"], starts, SEQUENCE_BUCKET).where(F.col("_still"))
+    seg = segments(with_still, ["mmsi"], "_t", ["_still"], starts, "_day").where(F.col("_still"))
     runs = seg.groupBy("mmsi", "_segment").agg(
         F.max("_t").alias("_end"),
         F.count(F.lit(1)).alias("n_points"),
@@ -229,6 +226,37 @@ def vessel_stops(
     )
 
 
+def resampled_tracks(points: DataFrame, step_minutes: int = 10, max_gap_minutes: int = 30) -> DataFrame:
+    """``(mmsi, mark_time, latitude, longitude, gap_seconds)`` at every full ``step_minutes`` of a track.
+
+    A point answers for the marks after its predecessor up to itself.  On a
+    mark it gives its own position and a gap of 0; marks before it are
+    interpolated in time, unless the gap exceeds ``max_gap_minutes``.
+    """
+    step, widest = step_minutes * MICROS_PER_MINUTE, max_gap_minutes * MICROS_PER_MINUTE
+    legs = with_previous(points, ["mmsi"], "_t", ["latitude", "longitude"], "_day")
+    gap = F.col("_t") - F.col("prev__t")
+    last = truncate_micros("_t", step)
+    after_previous = truncate_micros("prev__t", step) + F.lit(step)
+    first = F.when(gap <= widest, after_previous).otherwise(F.when(last == F.col("_t"), last))
+    marks = legs.withColumns({"_first": first, "_last": last}).where("_first <= _last").withColumn(
+        "_mark", F.explode(F.sequence("_first", "_last", F.lit(step)))
+    )
+    hit, share = F.col("_mark") == F.col("_t"), (F.col("_mark") - F.col("prev__t")) / gap
+
+    def at_mark(c: str) -> Column:
+        between = F.col(f"prev_{c}") + (F.col(c) - F.col(f"prev_{c}")) * share
+        return F.when(hit, F.col(c)).otherwise(between).alias(c)
+
+    return marks.select(
+        "mmsi",
+        micros_to_timestamp("_mark").alias("mark_time"),
+        at_mark("latitude"),
+        at_mark("longitude"),
+        F.when(hit, F.lit(0.0)).otherwise(gap / F.lit(float(MICROS_PER_SECOND))).alias("gap_seconds"),
+    )
+
+
 def grid_cell_density(points: DataFrame, cells_per_degree: int = 10) -> DataFrame:
     """``(date, cell_lat, cell_lon, n_points, n_vessels)`` on a grid of 1/``cells_per_degree`` degree."""
     return points.groupBy(
@@ -255,8 +283,8 @@ def vessel_last_position(points: DataFrame) -> DataFrame:
 def station_reception_gaps(raw: DataFrame, gap_minutes: float = 60.0) -> DataFrame:
     """``(station, gap_start, gap_end, gap_minutes)`` for silences longer than ``gap_minutes``."""
     typed = typed_reports(raw, ["station", "_t"]).where(F.col("_t").isNotNull() & F.col("station").isNotNull())
-    times = typed.distinct()
-    legs = with_previous(times, ["station"], "_t", [], SEQUENCE_BUCKET).where(F.col("prev__t").isNotNull())
+    times = typed.withColumn("_day", bucket_of("_t", MICROS_PER_DAY)).repartition("station", "_day").distinct()
+    legs = with_previous(times, ["station"], "_t", [], "_day").where(F.col("prev__t").isNotNull())
     minutes = (F.col("_t") - F.col("prev__t")) / F.lit(float(MICROS_PER_MINUTE))
     return legs.where(F.col("_t") - F.col("prev__t") > int(gap_minutes * MICROS_PER_MINUTE)).select(
         "station",
@@ -345,10 +373,11 @@ def late_reports(raw: DataFrame, allowed_minutes: float = 10.0, seq_bucket: int
     ``seq`` (arrival order); a record is late when its event time is more
     than ``allowed_minutes`` before it.
     """
-    from tessera.operators.sequences import running_max_before
-
-    rows = typed_reports(raw.dropDuplicates(["seq"]), ["seq", "mmsi", "_t"]).where(F.col("_t").isNotNull())
-    fronts = running_max_before(rows, "seq", "_t", "_front", seq_bucket)
+    reports = typed_reports(raw, ["seq", "mmsi", "_t"]).where(F.col("seq").isNotNull() & F.col("_t").isNotNull())
+    slices = reports.withColumn("_slice", bucket_of("seq", seq_bucket)).repartition("_slice")
+    # the struct keeps both columns in each use of the rows, so one exchange serves them all
+    once = slices.groupBy("_slice", "seq").agg(F.min(F.struct("_t", "mmsi")).alias("_r")).select("_slice", "seq", "_r.*")
+    fronts = running_max_before(once, "seq", "_t", "_front", "_slice")
     late = fronts.where(F.col("_t") < F.col("_front") - F.lit(int(allowed_minutes * MICROS_PER_MINUTE)))
     return late.select(
         "seq",

@@ -94,6 +94,11 @@ def top_stems_per_category(spark: SparkSession, folder: str, k: int = 10) -> Dat
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "term_id", "stem", "jaccard")
 
 
+def suggest_missing_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The three likeliest categories of every document that has terms but no category."""
+    return relevance.suggest_missing_categories(_vectors(spark, folder), _topics(spark, folder))
+
+
 def category_pair_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Jaccard index of every pair of categories sharing a document."""
     return relevance.category_pair_overlap(_topics(spark, folder))

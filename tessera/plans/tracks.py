@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import behaviour, encounters, positions, tracks
+from tessera.operators import behaviour, encounters, log_quality, positions, tracks
 from tessera.sources.tables import read_table
 
 
@@ -15,8 +15,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "vessel_positions")
 
 
-def _points(spark: SparkSession, folder: str) -> DataFrame:
-    return tracks.track_points_micros(_raw(spark, folder))
+def _points(spark: SparkSession, folder: str, measures: list[str] = tracks.MEASURES) -> DataFrame:
+    return tracks.track_points_micros(_raw(spark, folder), measures)
 
 
 def track_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,32 +26,37 @@ def track_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_distance_per_vessel_day(spark: SparkSession, folder: str) -> DataFrame:
     """Distance sailed per vessel and UTC date."""
-    return tracks.track_distance_per_vessel_day(_points(spark, folder))
+    return tracks.track_distance_per_vessel_day(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def implied_speed_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive points implying more than 60 knots."""
-    return tracks.implied_speed_jumps(_points(spark, folder))
+    return tracks.implied_speed_jumps(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of status changes between consecutive points."""
-    return tracks.status_transitions(_points(spark, folder))
+    return tracks.status_transitions(_points(spark, folder, ["status"]))
 
 
 def vessel_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Track sessions split at reporting gaps over 30 minutes."""
-    return tracks.vessel_sessions(_points(spark, folder))
+    return tracks.vessel_sessions(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def vessel_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of at least 10 minutes below 0.5 knots."""
-    return tracks.vessel_stops(_points(spark, folder))
+    return tracks.vessel_stops(_points(spark, folder, ["latitude", "longitude", "sog"]))
+
+
+def resampled_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vessel's position at each full ten minutes, interpolated over gaps of up to 30 minutes."""
+    return tracks.resampled_tracks(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def grid_cell_density(spark: SparkSession, folder: str) -> DataFrame:
     """Points and vessels per 0.1 degree cell and UTC date."""
-    return tracks.grid_cell_density(_points(spark, folder))
+    return tracks.grid_cell_density(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def vessel_last_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +89,11 @@ def deduplicate_positions(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.deduplicate_positions(_raw(spark, folder))
 
 
+def position_log_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid, missing, unavailable and malformed values of every log column per station."""
+    return log_quality.position_log_quality(_raw(spark, folder))
+
+
 def late_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reports more than 10 minutes behind the latest event time already received."""
     return tracks.late_reports(_raw(spark, folder))
@@ -96,12 +106,12 @@ def station_vessel_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def close_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Vessel pairs within 0.5 km of each other in the same minute."""
-    return encounters.close_encounters(_points(spark, folder))
+    return encounters.close_encounters(_points(spark, folder, ["latitude", "longitude"]))
 
 
 def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of vessels linked by close encounters."""
-    return encounters.encounter_groups(encounters.close_encounters(_points(spark, folder)))
+    return encounters.encounter_groups(encounters.close_encounters(_points(spark, folder, ["latitude", "longitude"])))
 
 
 def vessel_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:

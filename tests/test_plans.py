@@ -13,9 +13,6 @@ from tessera.plans import approx, relevance, tracks, traffic
 from tests.conftest import tables
 
 MODULES = [relevance, traffic, tracks, approx]
-# Queries whose plans legitimately run Python (one bounded summary per partition).
-PYTHON_ALLOWED = {"approx_heavy_vessels"}
-
 
 def plan_functions():
     for module in MODULES:
@@ -38,8 +35,7 @@ def test_no_cartesian_products_and_no_row_python(spark, name, fn):
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text
-    if name not in PYTHON_ALLOWED:
-        assert "ArrowEvalPython" not in text and "MapInPandas" not in text
+    assert "ArrowEvalPython" not in text and "MapInPandas" not in text
 
 
 def test_co_observed_speed_needs_no_join(spark):
@@ -66,6 +62,35 @@ def test_relevance_fan_out_is_aggregated_before_any_shuffle(spark):
     assert lines[join_at - 1].startswith("HashAggregate") or lines[join_at - 1].startswith("Project")
 
 
+def final_plan(df) -> str:
+    """The plan as it ran, after adaptive execution has shared equal exchanges."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        tracks.vessel_sessions,
+        tracks.vessel_stops,
+        tracks.status_transitions,
+        tracks.implied_speed_jumps,
+        tracks.track_distance_per_vessel_day,
+        tracks.resampled_tracks,
+        tracks.late_reports,
+        tracks.station_reception_gaps,
+    ],
+    ids=lambda q: q.__name__,
+)
+def test_ordered_queries_scan_the_log_once(spark, query):
+    assert final_plan(query(spark, tables("sf0.001"))).count("FileScan") == 1
+
+
+def test_set_based_relevance_scans_the_vectors_once(spark):
+    text = final_plan(relevance.distinct_term_category_relevance(spark, tables("sf0.001")))
+    assert text.count("vector_lines.parquet") == 1
+
+
 def test_five_questions_scan_the_log_once(spark):
     from tessera.operators.positions import clean_positions
     from tessera.operators.report import report_aggregate
