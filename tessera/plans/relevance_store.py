@@ -1,28 +1,25 @@
-"""Stored relevance counts, merged batch by batch.
-
-The store keeps, per committed version, the three count tables of the
-relevance job: ``terms (term_id, n_term)``, ``categories (category,
-n_category)`` and ``pairs (term_id, category, n_both)``, plus the list of
-merged batches and files.  Counts follow the row-count rules of the classic
-job (nothing deduplicated).
-
-Merging a batch adds its own counts and the combinations it forms with
-earlier batches: new vector rows x stored category rows of the same
-document, stored vector rows x new category rows, and new x new.  To find
-those, the store also keeps every merged batch's (document, term) and
-(document, category) row counts, partitioned by batch and by a hash bucket
-of the document id, so a merge reads only the buckets its documents fall in.
-
-Layout under the store folder::
-
-    history/terms/batch=<id>/bucket=<b>/   (doc_id, term_id, n)
-    history/categories/batch=<id>/bucket=<b>/   (doc_id, category, n)
-    stems/batch=<id>/   (term_id, stem)
-    v=<n>/terms, v=<n>/categories, v=<n>/pairs, v=<n>/batches, v=<n>/_commit
-
-A version counts only once ``v=<n>/_commit`` exists; it is written last, so
-a merge that stops midway leaves the previous version current and is simply
-redone (same batch id, same folders overwritten) by the next merge.
+"""Stored relevance counts that grow batch by batch.
+
+Every batch adds its own share of three counts: vector entries per term,
+assignment rows per category, and combinations of both per pair.  A reader sums
+the shares of all committed batches.  Nothing stored is ever rewritten, so the
+cost of a merge follows the batch and the documents that it touches.  Counts
+follow the row-count rules of the classic job (nothing deduplicated).
+
+Documents may come back in later batches.  Their earlier terms and categories
+are kept by hash of the document id, and a merge reads only the hash buckets
+that its own documents fall in.
+
+Layout under the store folder, with one ``batch=<id>`` folder in each table::
+
+    document_terms/       doc_id, term_id, n     (by bucket)
+    document_categories/  doc_id, category, n    (by bucket)
+    terms/  categories/  pairs/                  the batch's share of the counts
+    stems/                term_id, stem
+    commits/              file                   written last
+
+A batch counts once its commit exists.  A merge that stops midway changes no
+result; the next one replaces what it left under the same batch id.
 """
 
 from __future__ import annotations
@@ -34,69 +31,46 @@ from pyspark.sql import functions as F
 
 from tessera.functions.metrics import jaccard, union_size
 from tessera.operators import parse
+from tessera.sources.files import path_exists
 from tessera.sources.lines import read_lines_unnumbered
 
-HISTORY_BUCKETS = 64
-_HISTORY_SCHEMAS = {
-    "terms": "doc_id string, term_id string, n long, bucket int",
-    "categories": "doc_id string, category string, n long, bucket int",
+BUCKETS = 64
+SCHEMAS = {
+    "document_terms": "doc_id string, term_id string, n long, bucket int",
+    "document_categories": "doc_id string, category string, n long, bucket int",
+    "terms": "term_id string, n_term long",
+    "categories": "category string, n_category long",
+    "pairs": "term_id string, category string, n_both long",
+    "stems": "term_id string, stem string",
+    "commits": "file string",
 }
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    _, p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Committed version numbers of the store, ascending."""
-    jvm, root, fs = _fs(spark, store)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_commit/_SUCCESS")
-        if name.startswith("v=") and fs.exists(marker):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _version_path(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v={version:09d}"
-
+def _folder(store: str, table: str, batch: str | None = None) -> str:
+    return f"{store.rstrip('/')}/{table}" + (f"/batch={batch}" if batch else "")
 
-def current_version(spark: SparkSession, store: str) -> int | None:
-    versions = committed_versions(spark, store)
-    return versions[-1] if versions else None
 
-
-def read_counts(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """A count table (``terms``, ``categories``, ``pairs`` or ``batches``) of the current version."""
-    v = current_version(spark, store)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{_version_path(store, v)}/{table}")
+def committed(spark: SparkSession, store: str) -> DataFrame:
+    """``(file, batch)`` of all committed batches; ``file`` is null where a batch did not come from named files."""
+    schema = SCHEMAS["commits"] + ", batch string"
+    if not path_exists(spark, _folder(store, "commits")):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_folder(store, "commits"))
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64(F.col("doc_id")), F.lit(HISTORY_BUCKETS)).cast("int")
+def _stored(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """Rows that committed batches wrote to a table."""
+    if not path_exists(spark, _folder(store, table)):
+        return spark.createDataFrame([], SCHEMAS[table])
+    rows = spark.read.schema(SCHEMAS[table] + ", batch string").parquet(_folder(store, table))
+    return rows.join(committed(spark, store).select("batch").distinct(), "batch", "left_semi").drop("batch")
 
 
-def _history(spark: SparkSession, store: str, kind: str, batches: list[str], buckets: list[int]) -> DataFrame | None:
-    if not batches:
-        return None
-    base = f"{store.rstrip('/')}/history/{kind}"
-    if not _exists(spark, base):
-        return None
-    hist = spark.read.schema(_HISTORY_SCHEMAS[kind] + ", batch string").parquet(base)
-    return hist.where(F.col("batch").isin(batches) & F.col("bucket").isin(buckets)).drop("batch", "bucket")
+def read_counts(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """The current ``terms``, ``categories`` or ``pairs`` counts."""
+    rows = _stored(spark, store, table)
+    *keys, value = rows.columns
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def merge_batch(
@@ -107,119 +81,80 @@ def merge_batch(
     doc_categories: DataFrame,
     term_stems: DataFrame | None = None,
     files: list[str] | None = None,
-) -> int:
-    """Merge one batch of parsed rows into the store; returns the new committed version.
+) -> None:
+    """Merge one batch of parsed rows into the store; a batch id already committed is skipped.
 
     ``doc_terms`` is ``(doc_id, term_id)`` per vector entry and
-    ``doc_categories`` is ``(doc_id, category)`` per assignment row.  A batch
-    id already committed is skipped.
+    ``doc_categories`` is ``(doc_id, category)`` per assignment row.
     """
-    base = store.rstrip("/")
-    v = current_version(spark, store)
-    merged_batches: list[str] = []
-    previous_batches = None
-    if v is not None:
-        previous_batches = spark.read.parquet(f"{_version_path(store, v)}/batches")
-        merged_batches = [r["batch"] for r in previous_batches.select("batch").distinct().collect()]
-        if batch in merged_batches:
-            return v
-    new_v = 0 if v is None else v + 1
-    out = _version_path(store, new_v)
-
-    terms_b = doc_terms.groupBy("doc_id", "term_id").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket())
-    cats_b = doc_categories.groupBy("doc_id", "category").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket())
-    terms_b.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/history/terms/batch={batch}")
-    cats_b.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/history/categories/batch={batch}")
+    if path_exists(spark, f"{_folder(store, 'commits', batch)}/_SUCCESS"):
+        return
+
+    def by_document(rows: DataFrame, column: str, table: str) -> DataFrame:
+        counts = rows.groupBy("doc_id", column).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(BUCKETS)).cast("int"))
+        path = _folder(store, table, batch)
+        # a bucket gets as many files as its size needs
+        counts.repartitionByRange("bucket", "doc_id").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+    terms = by_document(doc_terms, "term_id", "document_terms")
+    categories = by_document(doc_categories, "category", "document_categories")
+
+    def earlier(table: str, new: DataFrame) -> DataFrame:
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        return _stored(spark, store, table).where(F.col("bucket").isin(touched))
+
+    def combined(t: DataFrame, c: DataFrame) -> DataFrame:
+        entries, assignments = t.select("doc_id", "term_id", F.col("n").alias("n_t")), c.select("doc_id", "category", F.col("n").alias("n_c"))
+        return entries.join(assignments, "doc_id").select("term_id", "category", (F.col("n_t") * F.col("n_c")).alias("n_both"))
+
+    pairs = (
+        combined(terms, categories)
+        .unionByName(combined(terms, earlier("document_categories", terms)))
+        .unionByName(combined(earlier("document_terms", categories), categories))
+    )
+    shares = {
+        "terms": terms.groupBy("term_id").agg(F.sum("n").alias("n_term")),
+        "categories": categories.groupBy("category").agg(F.sum("n").alias("n_category")),
+        "pairs": pairs.groupBy("term_id", "category").agg(F.sum("n_both").alias("n_both")),
+    }
     if term_stems is not None:
-        term_stems.select("term_id", "stem").write.mode("overwrite").parquet(f"{base}/stems/batch={batch}")
-    terms_b = spark.read.schema(_HISTORY_SCHEMAS["terms"]).parquet(f"{base}/history/terms/batch={batch}")
-    cats_b = spark.read.schema(_HISTORY_SCHEMAS["categories"]).parquet(f"{base}/history/categories/batch={batch}")
+        shares["stems"] = term_stems.select("term_id", "stem")
+    for table, rows in shares.items():
+        rows.write.mode("overwrite").parquet(_folder(store, table, batch))
+    spark.createDataFrame([(f,) for f in files or [None]], SCHEMAS["commits"]).write.mode("overwrite").parquet(_folder(store, "commits", batch))
 
-    touched = sorted(
-        {r["bucket"] for r in terms_b.select("bucket").unionByName(cats_b.select("bucket")).distinct().collect()}
-    )
-    old_terms = _history(spark, store, "terms", merged_batches, touched)
-    old_cats = _history(spark, store, "categories", merged_batches, touched)
-
-    def combos(t: DataFrame, c: DataFrame) -> DataFrame:
-        return (
-            t.select("doc_id", "term_id", F.col("n").alias("_nt"))
-            .join(c.select("doc_id", "category", F.col("n").alias("_nc")), "doc_id")
-            .groupBy("term_id", "category")
-            .agg(F.sum(F.col("_nt") * F.col("_nc")).alias("n_both"))
-        )
-
-    delta_pairs = combos(terms_b, cats_b)
-    if old_cats is not None:
-        delta_pairs = delta_pairs.unionByName(combos(terms_b, old_cats))
-    if old_terms is not None:
-        delta_pairs = delta_pairs.unionByName(combos(old_terms, cats_b))
-    delta_terms = terms_b.groupBy("term_id").agg(F.sum("n").alias("n_term"))
-    delta_cats = cats_b.groupBy("category").agg(F.sum("n").alias("n_category"))
-
-    def add(old: str, delta: DataFrame, keys: list[str], value: str) -> DataFrame:
-        if v is None:
-            return delta.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-        prev = spark.read.parquet(f"{_version_path(store, v)}/{old}")
-        return prev.unionByName(delta).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
-
-    add("terms", delta_terms, ["term_id"], "n_term").write.mode("overwrite").parquet(f"{out}/terms")
-    add("categories", delta_cats, ["category"], "n_category").write.mode("overwrite").parquet(f"{out}/categories")
-    add("pairs", delta_pairs, ["term_id", "category"], "n_both").write.mode("overwrite").parquet(f"{out}/pairs")
-    batch_rows = spark.createDataFrame([(batch, f) for f in (files or [None])], "batch string, file string")
-    if previous_batches is not None:
-        batch_rows = previous_batches.select("batch", "file").unionByName(batch_rows)
-    batch_rows.write.mode("overwrite").parquet(f"{out}/batches")
-    spark.createDataFrame([(new_v,)], "version int").write.mode("overwrite").parquet(f"{out}/_commit")
-    return new_v
-
-
-def merge_files(
-    spark: SparkSession, store: str, vector_files: list[str], topic_files: list[str]
-) -> int | None:
-    """Merge text files not merged before (by path); returns the new version, or None if nothing is new."""
-    merged: set[str] = set()
-    counts = read_counts(spark, store, "batches")
-    if counts is not None:
-        merged = {r["file"] for r in counts.where(F.col("file").isNotNull()).select("file").collect()}
-    vectors = [f for f in vector_files if f not in merged]
-    topics = [f for f in topic_files if f not in merged]
-    if not vectors and not topics:
+
+def merge_files(spark: SparkSession, store: str, vector_files: list[str], topic_files: list[str]) -> str | None:
+    """Merge text files not merged before (by path); returns the batch id, or None if nothing is new."""
+    given = [(f, "vector") for f in vector_files] + [(f, "topic") for f in topic_files]
+    new = spark.createDataFrame(given, "file string, kind string").join(committed(spark, store), "file", "left_anti").collect()
+    if not new:
         return None
-    files = sorted(vectors + topics)
+    files = sorted(r["file"] for r in new)
     batch = "b" + hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    empty_terms = spark.createDataFrame([], "doc_id string, term_id string")
-    empty_cats = spark.createDataFrame([], "doc_id string, category string")
-    doc_terms = (
-        parse.parse_vector_lines(read_lines_unnumbered(spark, vectors)).select("doc_id", "term_id") if vectors else empty_terms
-    )
-    doc_cats = (
-        parse.parse_topic_lines(read_lines_unnumbered(spark, topics)).select("doc_id", "category") if topics else empty_cats
-    )
-    return merge_batch(spark, store, batch, doc_terms, doc_cats, files=files)
+
+    def lines(kind: str) -> DataFrame:
+        paths = sorted(r["file"] for r in new if r["kind"] == kind)
+        return read_lines_unnumbered(spark, paths) if paths else spark.createDataFrame([], "file string, line string")
+
+    merge_batch(spark, store, batch, parse.parse_vector_lines(lines("vector")), parse.parse_topic_lines(lines("topic")), files=files)
+    return batch
 
 
 def merged_pairs(spark: SparkSession, store: str) -> DataFrame:
-    """``(term_id, category, n_both, n_term, n_category)`` of the current version."""
-    v = _version_path(store, current_version(spark, store))
+    """``(term_id, category, n_both, n_term, n_category)`` over all committed batches."""
     return (
-        spark.read.parquet(f"{v}/pairs")
-        .join(spark.read.parquet(f"{v}/terms"), "term_id")
-        .join(spark.read.parquet(f"{v}/categories"), "category")
+        read_counts(spark, store, "pairs")
+        .join(read_counts(spark, store, "terms"), "term_id")
+        .join(read_counts(spark, store, "categories"), "category")
         .select("term_id", "category", "n_both", "n_term", "n_category")
     )
 
 
 def relevance_from_store(spark: SparkSession, store: str) -> DataFrame:
     """``(category, stem, jaccard)`` from the current counts and all stored dictionary rows."""
-    pairs = merged_pairs(spark, store)
-    scored = pairs.withColumn(
-        "jaccard", jaccard(F.col("n_both"), union_size(F.col("n_term"), F.col("n_category"), F.col("n_both")))
-    )
-    v = current_version(spark, store)
-    batches = [r["batch"] for r in spark.read.parquet(f"{_version_path(store, v)}/batches").select("batch").distinct().collect()]
-    stems_base = f"{store.rstrip('/')}/stems"
-    if not _exists(spark, stems_base):
-        return scored.limit(0).select("category", F.lit(None).cast("string").alias("stem"), "jaccard")
-    stems = spark.read.schema("term_id string, stem string, batch string").parquet(stems_base).where(F.col("batch").isin(batches)).select("term_id", "stem")
-    return scored.join(stems, "term_id").select("category", "stem", "jaccard")
+    union = union_size(F.col("n_term"), F.col("n_category"), F.col("n_both"))
+    scored = merged_pairs(spark, store).withColumn("jaccard", jaccard(F.col("n_both"), union))
+    return scored.join(_stored(spark, store, "stems"), "term_id").select("category", "stem", "jaccard")
