@@ -1,19 +1,19 @@
 """Close encounters between vessels and the groups they link.
 
 Encounters are a spatial self-join.  Points are bucketed by minute and by a
-cube of side ``max_km`` in Earth-centred 3-D coordinates (kilometres): two
-points within ``max_km`` along the surface are within ``max_km`` in a
-straight line, so they sit in the same or adjacent cubes.  Each point looks
-up its own cube and half of the 26 around it, so only nearby points are ever
-paired; the exact great-circle distance then decides.  Unlike latitude/longitude cells, cubes
-keep the same size at every latitude.
+cube in Earth-centred 3-D coordinates (kilometres), twice as wide as the
+distance looked for: two points that close along the surface are as close in a
+straight line, so they sit in the same or adjacent cubes.  A point looks up its
+own cube and, in one half-space, those neighbours whose border is within reach;
+the exact great-circle distance then decides.  Unlike latitude/longitude cells,
+cubes keep the same size at every latitude.
 
 Groups are the connected components of the encounter graph.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -21,18 +21,25 @@ from tessera.functions.time import MICROS_PER_MINUTE, micros_to_timestamp, trunc
 from tessera.operators.components import connected_components
 
 
+# Kilometres that cover the rounding of coordinates next to a border.
+ROUNDING_KM = 1e-6
+
+
 def _cube(points: DataFrame, size_km: float) -> DataFrame:
+    """Points with their minute, cube numbers ``_cx``.. and places inside the cube ``_ix``.. in kilometres."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     r = F.lit(EARTH_RADIUS_KM)
-    return points.select(
+    places = points.select(
         "mmsi",
         "latitude",
         "longitude",
         truncate_micros("_t", MICROS_PER_MINUTE).alias("_minute"),
-        F.floor(r * F.cos(lat) * F.cos(lon) / size_km).cast("long").alias("_cx"),
-        F.floor(r * F.cos(lat) * F.sin(lon) / size_km).cast("long").alias("_cy"),
-        F.floor(r * F.sin(lat) / size_km).cast("long").alias("_cz"),
+        (r * F.cos(lat) * F.cos(lon)).alias("_x"),
+        (r * F.cos(lat) * F.sin(lon)).alias("_y"),
+        (r * F.sin(lat)).alias("_z"),
     )
+    numbered = places.withColumns({f"_c{a}": F.floor(F.col(f"_{a}") / size_km).cast("long") for a in "xyz"})
+    return numbered.withColumns({f"_i{a}": F.col(f"_{a}") - F.col(f"_c{a}") * size_km for a in "xyz"})
 
 
 # Cube offsets in one half-space (lexicographically >= (0, 0, 0)): for any two
@@ -45,12 +52,22 @@ HALF_NEIGHBOURHOOD = [
 def close_encounters(points: DataFrame, max_km: float = 0.5) -> DataFrame:
     """``(mmsi_a, mmsi_b, minute, min_distance_km)`` for vessels within ``max_km`` in the same minute.
 
-    ``points`` are track points with ``_t`` in epoch microseconds.  Each
-    point probes its own cube and the 13 neighbours of one half-space, so
-    every nearby pair of points meets at least once; pairs are then put in
-    (smaller id, larger id) order and the minimum distance kept.
+    ``points`` are track points with ``_t`` in epoch microseconds.  Of two
+    points in neighbouring cubes, one has the other in its half-space, so
+    every nearby pair meets; pairs are then put in (smaller id, larger id)
+    order and the minimum distance kept.
     """
-    cells = _cube(points, max_km)
+    size_km = 2 * max_km
+    cells = _cube(points, size_km)
+    reach = max_km + ROUNDING_KM
+
+    def within_reach(offset: Column) -> Column:
+        near = F.lit(True)
+        for a in "xyz":
+            inside, step = F.col(f"_i{a}"), offset[f"d{a}"]
+            near &= (step == 0) | ((step < 0) & (inside <= reach)) | ((step > 0) & (inside >= size_km - reach))
+        return near
+
     offsets = F.array(
         *[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz")) for dx, dy, dz in HALF_NEIGHBOURHOOD]
     )
@@ -60,7 +77,7 @@ def close_encounters(points: DataFrame, max_km: float = 0.5) -> DataFrame:
         F.col("longitude").alias("p_lon"),
         "_minute",
         "_cx", "_cy", "_cz",
-        F.explode(offsets).alias("_o"),
+        F.explode(F.filter(offsets, within_reach)).alias("_o"),
     ).select(
         "p_mmsi", "p_lat", "p_lon", "_minute",
         (F.col("_cx") + F.col("_o.dx")).alias("_cx"),
@@ -73,8 +90,9 @@ def close_encounters(points: DataFrame, max_km: float = 0.5) -> DataFrame:
         F.col("longitude").alias("h_lon"),
         "_minute", "_cx", "_cy", "_cz",
     )
-    # Both sides grow with the log and the 14-fold probe side is easy to
-    # underestimate before it runs, so the join is pinned to a sort-merge join.
+    # Both sides grow with the log and the probe side, several copies of each
+    # point, is easy to underestimate before it runs, so the join is pinned to a
+    # sort-merge join.
     pairs = (
         probes.join(homes.hint("merge"), ["_minute", "_cx", "_cy", "_cz"])
         .where(F.col("p_mmsi") != F.col("h_mmsi"))
