@@ -29,7 +29,7 @@ def position_log_quality(raw: DataFrame) -> DataFrame:
 
     Stations are told apart by their raw text.  Every value falls into the
     first class that fits: missing, unavailable, valid, malformed.  The log is
-    read once: each value is classed in its row and one aggregate counts them.
+    read once: values are classed in their row and counted before any shuffle.
     """
     columns = ["timestamp", "mmsi", *NOT_AVAILABLE, "status"]
     text = raw.select("station", *[F.col(c).cast("string").alias(c) for c in columns])
@@ -44,9 +44,7 @@ def position_log_quality(raw: DataFrame) -> DataFrame:
         found = F.when(F.col(c).isNull() | F.col(c).rlike(BLANK_PATTERN), "missing")
         if c in NOT_AVAILABLE:
             found = found.when(F.col(f"{c}_number") == NOT_AVAILABLE[c], "unavailable")
-        return found.when(valid[c], "valid").otherwise("malformed").alias(c)
+        return found.when(valid[c], "valid").otherwise("malformed")
 
-    classed = numbers.select("station", *[class_of(c) for c in columns])
-    counts = classed.groupBy("station").agg(*[F.count_if(F.col(c) == k).alias(f"{c}_{k}") for c in columns for k in CLASSES])
-    rows = [F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}_{k}").alias(f"n_{k}") for k in CLASSES]) for c in columns]
-    return counts.select("station", F.inline(F.array(*rows)))
+    classed = numbers.select("station", F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), class_of(c).alias("class")) for c in columns])))
+    return classed.groupBy("station", "column_name").agg(*[F.count_if(F.col("class") == k).alias(f"n_{k}") for k in CLASSES])
