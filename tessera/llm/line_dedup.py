@@ -10,18 +10,23 @@ add up to the maximal repeated runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _name(content: Column) -> Column:
+    """16 bytes that stand for ``content``: 64 bits would merge different lines of a very large collection."""
+    return F.unhex(F.md5(content))
+
+
 def _ranked(lines: DataFrame, min_lines: int) -> DataFrame:
     """Starts of runs of ``min_lines`` lines, with a ``rank`` that equal runs share."""
     following = Window.partitionBy("row", "id").orderBy("pos")
-    reach, ranked = 1, lines.withColumn("rank", F.xxhash64("line")).drop("line")
+    reach, ranked = 1, lines.withColumn("rank", _name(F.col("line"))).drop("line")
     while reach < min_lines:
         step = min(reach, min_lines - reach)
         later = F.lead("rank", step).over(following)
-        ranked = ranked.withColumn("rank", F.when(later.isNotNull(), F.xxhash64("rank", later)))
+        ranked = ranked.withColumn("rank", F.when(later.isNotNull(), _name(F.concat("rank", later))))
         reach += step
     return ranked.where(F.col("rank").isNotNull())
 
@@ -43,7 +48,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     starts = _ranked(lines, min_lines)
     place = F.struct("id", "row", "pos")
     # the second key follows from the first; with it the join shuffles both sides anew and a very common run can be split
-    first = starts.groupBy("rank", F.pmod("rank", F.lit(64))).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = starts.groupBy("rank", F.pmod(F.xxhash64("rank"), F.lit(64))).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = starts.join(first.select("rank", "first"), "rank").where(place > F.col("first"))
     removed = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (min_lines - 1))).alias("pos")).distinct()
 
