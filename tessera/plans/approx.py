@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import approx, parse, positions
+from tessera.operators import approx, neighbours, parse, positions
 from tessera.sources.tables import read_table
 
 
@@ -39,3 +39,8 @@ def approx_term_category_jaccard(spark: SparkSession, folder: str) -> DataFrame:
         parse.parse_topic_lines(read_table(spark, folder, "topic_lines")),
         parse.parse_stem_lines(read_table(spark, folder, "stem_lines")),
     )
+
+
+def approx_term_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five terms most similar to each term by the documents they share, found with MinHash."""
+    return neighbours.approx_term_neighbours(parse.parse_vector_lines(read_table(spark, folder, "vector_lines")))

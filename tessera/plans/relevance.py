@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import classifier, parse, relevance, validation
+from tessera.operators import classifier, parse, relevance, themes, validation
 from tessera.operators.ranking import top_k_per_group
+from tessera.sources.checkpoints import new_folder
 from tessera.sources.tables import read_table
 
 
@@ -127,3 +128,16 @@ def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Categories predicted for held-out documents (ids divisible by 5) from their term vectors."""
     return classifier.category_classifier(_vectors(spark, folder), _topics(spark, folder))
+
+
+def document_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """One of 20 themes for every document, found without looking at categories.
+
+    The result is read from ``documents`` in a new folder of the shared folder;
+    ``terms`` beside it holds the ten terms that mark each theme, with stems.
+    """
+    vectors, out = _vectors(spark, folder), new_folder(spark, "document-themes")
+    themes.document_themes(vectors).write.parquet(f"{out}/documents")
+    found = spark.read.parquet(f"{out}/documents")
+    themes.theme_terms(found, vectors, _stems(spark, folder)).write.parquet(f"{out}/terms")
+    return found

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import neighbours
 from tessera.plans import approx, relevance, traffic
 from tests.conftest import tables
 
@@ -96,3 +97,37 @@ def test_minhash_jaccard_close_to_exact(spark):
     ).first()
     # an answer of all zeros would be off by the mean index
     assert stats["mae"] < 0.7 * stats["mean"] and stats["r"] > 0.7
+
+
+def neighbours_by_brute_force(pairs, k=5):
+    docs = {}
+    for doc, term in pairs:
+        docs.setdefault(term, set()).add(doc)
+    best = {}
+    for a, in_a in docs.items():
+        shared = ((b, len(in_a & in_b), len(in_a | in_b)) for b, in_b in docs.items() if a != b)
+        best[a] = sorted((-n / union, -n, b) for b, n, union in shared if n)[:k]
+    return docs, best
+
+
+@pytest.mark.parametrize("source", ["sf0.01", "one document with many terms of its own"])
+def test_term_neighbours_are_exact_and_rarely_missing(spark, source):
+    if source == "sf0.01":
+        terms = relevance.parse_vector_lines(spark, tables(source)).select("doc_id", "term_id")
+    else:
+        rows = [("long", f"t{i}") for i in range(600)] + [(f"d{i % 40}", f"t{i}") for i in range(0, 600, 3)]
+        terms = spark.createDataFrame(rows + rows[:50], "doc_id string, term_id string")
+    docs, best = neighbours_by_brute_force(terms.collect())
+    got = {}
+    for r in neighbours.approx_term_neighbours(terms).collect():
+        both = len(docs[r.term_id] & docs[r.other_term_id])
+        assert r.term_id != r.other_term_id and r.n_both == both
+        assert r.jaccard == both / len(docs[r.term_id] | docs[r.other_term_id])
+        got.setdefault(r.term_id, {})[r["rank"]] = (-r.jaccard, -r.n_both, r.other_term_id)
+    for ranked in got.values():
+        assert sorted(ranked) == list(range(1, len(ranked) + 1)) and len(ranked) <= 5
+        assert [ranked[i] for i in sorted(ranked)] == sorted(ranked.values())
+    wanted = [(a, b) for a, ranked in best.items() for score, _, b in ranked if score <= -0.2]
+    found = {(a, b) for a, ranked in got.items() for _, _, b in ranked.values()}
+    assert len(wanted) > 100
+    assert sum(pair in found for pair in wanted) >= 0.95 * len(wanted)
