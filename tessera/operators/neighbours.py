@@ -25,11 +25,11 @@ def _document_sets(entries: DataFrame) -> DataFrame:
     return terms.join(terms.groupBy(same).agg(F.min("term_id").alias("set_id")), same).select("term_id", "set_id", "n")
 
 
-def approx_term_neighbours(doc_terms: DataFrame, k: int = 5, n_hashes: int = 64, least_agreeing: int = 4) -> DataFrame:
+def approx_term_neighbours(doc_terms: DataFrame, k: int = 5, n_hashes: int = 64, least_agreeing: int = 6) -> DataFrame:
     """``(term_id, rank, other_term_id, n_both, jaccard)``: up to ``k`` terms with the most similar document sets.
 
     Counts and indices are exact; only which neighbours are found is not.  A
-    pair with a Jaccard index of 0.2 is missed about once in a thousand times,
+    pair with a Jaccard index of 0.2 is missed less than once in a hundred times,
     more similar ones less often and weaker ones more often.  Two terms can
     only meet at a document that has both, so the work follows the length of
     the documents, not the square of the vocabulary.
