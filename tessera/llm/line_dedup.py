@@ -6,6 +6,10 @@ suffix array is built by prefix doubling.  Once ranks speak for ``min_lines``
 lines, suffixes of equal rank form the intervals whose common prefix is at
 least that long: all but the earliest start a later copy.  Overlapping starts
 add up to the maximal repeated runs.
+
+Boilerplate is often one line between texts that vary, so by default a single
+line is a run too.  Blank lines are not: they part paragraphs everywhere, and go
+only together with a neighbour.
 """
 
 from __future__ import annotations
@@ -19,24 +23,36 @@ def _name(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
-def _ranked(lines: DataFrame, min_lines: int) -> DataFrame:
-    """Starts of runs of ``min_lines`` lines, with a ``rank`` that equal runs share."""
+def _ranked(lines: DataFrame, min_lines: int | None) -> DataFrame:
+    """Starts of runs of ``size`` lines, with a ``rank`` that equal runs share.
+
+    Without ``min_lines``, runs are single lines, and pairs where one line is blank.
+    """
     following = Window.partitionBy("row", "id").orderBy("pos")
-    reach, ranked = 1, lines.withColumn("rank", _name(F.col("line"))).drop("line")
+    named = lines.withColumns({"rank": _name(F.col("line")), "filled": F.col("line").rlike(r"(?U)\S")}).drop("line")
+    if min_lines is None:
+        pairs = named.withColumns({"later": F.lead("rank").over(following), "later_filled": F.lead("filled").over(following)})
+        single = F.when(F.col("filled"), F.struct("rank", F.lit(1).alias("size")))
+        pair = F.when(~(F.col("filled") & F.col("later_filled")), F.struct(_name(F.concat("rank", "later")).alias("rank"), F.lit(2).alias("size")))
+        runs = pairs.select("row", "id", "pos", F.explode(F.array_compact(F.array(single, pair))).alias("run"))
+        return runs.select("row", "id", "pos", "run.*").where(F.col("rank").isNotNull())
+    reach, ranked = 1, named.drop("filled")
     while reach < min_lines:
         step = min(reach, min_lines - reach)
         later = F.lead("rank", step).over(following)
         ranked = ranked.withColumn("rank", F.when(later.isNotNull(), _name(F.concat("rank", later))))
         reach += step
-    return ranked.where(F.col("rank").isNotNull())
+    return ranked.where(F.col("rank").isNotNull()).withColumn("size", F.lit(min_lines))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int | None = None) -> DataFrame:
     """``(id, n_lines, n_removed, text)`` for every row of ``docs``.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts
-    earlier: in a document with a smaller id, in an earlier row of the same
-    id, or further up in the same document.  Rows without an id come first.
+    A line goes if it lies in a run of lines that also starts earlier: in a
+    document with a smaller id, in an earlier row of the same id, or further up
+    in the same document.  Rows without an id come first.  A run is a line that
+    is not blank, or any two or more lines; with ``min_lines``, any lines of at
+    least that number.
     Null text counts as empty; an empty text is one empty line.  Other columns
     are ignored.  Rows are told apart by their place in the input, which must
     not change between reads.
@@ -50,7 +66,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # the second key follows from the first; with it the join shuffles both sides anew and a very common run can be split
     first = starts.groupBy("rank", F.pmod(F.xxhash64("rank"), F.lit(64))).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = starts.join(first.select("rank", "first"), "rank").where(place > F.col("first"))
-    removed = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + (min_lines - 1))).alias("pos")).distinct()
+    removed = copies.select("row", F.explode(F.sequence("pos", F.col("pos") + F.col("size") - 1)).alias("pos")).distinct()
 
     # consecutive removed lines become one span: positions and their numbers grow together
     in_order = Window.partitionBy("row").orderBy("pos")

@@ -110,6 +110,24 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_single_repeated_lines(spark):
+    rng = random.Random(5)
+    rows = [(1, "Share this page"), (2, "one\nShare this page\ntwo"), (3, "Share this page"), (4, "a\n\nb"), (5, "c\n\nd"), (6, "e\n\nb"), (7, ""), (8, " ")]
+    rows += [(i, "\n".join(rng.choice(["", " ", "\u00a0", *"abcdefgh", f"own {i}"]) for _ in range(rng.randrange(1, 9)))) for i in range(10, 90)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for k in range(len(lines)):
+            for run in [lines[k : k + n] for n in (1, 2) if k + n <= len(lines)]:
+                if tuple(run) in seen and (len(run) > 1 or run[0].strip()):
+                    gone |= set(range(k, k + len(run)))
+                seen.add(tuple(run))
+        expected[i] = len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    got = {r.id: (r.n_lines, r.n_removed, r.text) for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == expected
+    assert got[2] == (3, 1, "one\ntwo") and got[3] == (1, 1, "") and got[5][1] == 0 and got[6] == (3, 2, "e")
+
+
 def test_repeated_passages(spark):
     rng = random.Random(4)
     pool = [[rng.choice("abcdefghij") * rng.randrange(1, 3) for _ in range(rng.randrange(5, 40))] for _ in range(12)]
