@@ -7,17 +7,19 @@ a word mixes what its predecessor suggests with its smoothed share of all words.
 
 Words and pairs that make up a minimal share of the training text are
 broadcast, so their number has a fixed bound.  Rarer words are looked up with a
-join.
+join.  Rarer pairs are counted too: they are dealt by hash to parts of bounded
+size, which texts send their pairs to.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from tessera.sources.checkpoints import store
 END = b"\n"  # closes every text; never a word, as it is white space
 HELD = 1 << 20
 BLOCK = 1 << 16
-PROBES = 4
-BITS_PER_ENTRY = 8
+PART = 1 << 20  # training tokens for each part of the rarer pairs
+PROBES = 6
+BITS_PER_ENTRY = 16
 MIXERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
 
 
@@ -73,25 +76,39 @@ class CountFilter:
 
 @dataclass(frozen=True)
 class CommonWords:
-    """What is broadcast: the common words with their counts, and their common pairs."""
+    """What is broadcast: the common words with their counts, and the common pairs."""
 
     numbers: dict[bytes, int]
     counts: np.ndarray
-    pairs: CountFilter | None
+    parts: int
+    pairs: CountFilter | None = None
 
-    def pair_keys(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word numbers, those of their predecessors (the text follows an end), and keys of the pairs; -1 if not common."""
+    def rare(self, tokens: list[bytes]) -> list[bytes]:
+        """The different words of a text that are not common, by first occurrence."""
+        return list(dict.fromkeys(t for t in tokens if t not in self.numbers))
+
+    def numbered(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words, -1 if not common, and keys of the pairs they end; the text follows an end.
+
+        A key has the pair's part in the upper half and 32 bits of its hash in the lower.
+        """
         get = self.numbers.get
         words = np.fromiter((get(t, -1) for t in tokens), np.int64, len(tokens))
-        before = np.append(get(END, -1), words[:-1])
-        return words, before, np.where((words >= 0) & (before >= 0), before * len(self.counts) + words, -1)
+        names = CountFilter._mixed(words.astype(np.uint64) + np.uint64(1), MIXERS[0])
+        for k in np.flatnonzero(words < 0).tolist():
+            names[k] = xxhash.xxh64_intdigest(tokens[k])
+        before = np.append(names[-1:], names[:-1])
+        keys = CountFilter._mixed(before * np.uint64(MIXERS[1]) + names, MIXERS[0])
+        low = np.uint64(32)
+        return words, ((keys >> low) * np.uint64(self.parts) >> low << low | keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``words`` holds ``token`` and ``n`` for the whole vocabulary."""
+    """``words`` holds ``token`` and ``n`` for the whole vocabulary, ``pairs`` the packed counts of all pairs that are not common."""
 
     words: DataFrame
+    pairs: DataFrame
     total: int
     distinct: int
     common: CommonWords
@@ -101,10 +118,7 @@ class LanguageModel:
         return self.total + 0.5 * (self.distinct + 1)
 
 
-def _counted(rows: DataFrame, common: CommonWords | None = None) -> DataFrame:
-    """Counts of the words of ``text``, or of the pairs of common words."""
-    shared = rows.sparkSession.sparkContext.broadcast(common)
-
+def _word_counts(rows: DataFrame) -> DataFrame:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
         for batch in batches:
@@ -115,43 +129,90 @@ def _counted(rows: DataFrame, common: CommonWords | None = None) -> DataFrame:
                     found.clear()
         yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["token", "n"])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return rows.mapInArrow(words, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed steps between ``values``, which are small where these are in order."""
+    return pa.compress(np.diff(values, prepend=values.dtype.type(0)).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes | pa.Buffer, kind: type, size: int) -> np.ndarray:
+    steps = pa.decompress(data, size * np.dtype(kind).itemsize, codec="zstd")
+    return np.cumsum(np.frombuffer(steps, kind), dtype=kind)
+
+
+def _by_part(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each part with its place in ``keys``, which are ordered by part."""
+    parts = keys >> 32
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+        yield int(parts[start]), slice(start, end)
+
+
+def _pair_counts(rows: DataFrame, common: CommonWords, least: float) -> DataFrame:
+    """Packed counts of all pairs: for each part a row with those counted ``least`` times or more, and one with the others."""
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        size = 0
 
-        def counted() -> pa.RecordBatch:
+        def packed() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            held.clear()
-            return pa.record_batch([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["token", "n"])
+            found = [(part, _squeezed(keys[at].astype(np.uint32)), counts[at].tobytes()) for part, at in _by_part(keys)]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found) if found else ((), (), ()), kinds)], ["part", "keys", "counts"])
 
         for batch in batches:
             for text in as_bytes(batch.column(0)):
-                keys = shared.value.pair_keys(tokens_of(text))[2]
-                held.append(keys[keys >= 0])
-                if len(held) > 1000 and sum(map(len, held)) > 4 * HELD:
-                    yield counted()
-        yield counted()
-
-    counts = rows.mapInArrow(words, "token binary, n long") if common is None else rows.mapInArrow(pairs, "token long, n long")
-    return counts.groupBy("token").agg(F.sum("n").alias("n"))
+                held.append(shared.value.numbered(tokens_of(text))[1])
+                size += len(held[-1])
+                if size > 2 * HELD:
+                    yield packed()
+                    held.clear()
+                    size = 0
+        yield packed()
+
+    def merged(table: pa.Table) -> pa.Table:
+        each = [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()]
+        keys = np.concatenate([_unsqueezed(k, np.uint32, len(c)) for k, c in zip(table["keys"].to_pylist(), each, strict=True)])
+        counts = np.concatenate(each)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
+        keys, counts = keys[starts], np.add.reduceat(counts[order], starts)
+        often = counts >= least
+        columns = [[_squeezed(keys[x]) for x in (often, ~often)], [counts[x].tobytes() for x in (often, ~often)]]
+        return pa.table([pa.array([table["part"][0].as_py()] * 2, pa.int32()), *(pa.array(c, pa.binary()) for c in columns), pa.array([True, False])], ["part", "keys", "counts", "common"])
+
+    kinds = [pa.int32(), pa.binary(), pa.binary()]
+    return (
+        rows.mapInArrow(counted, "part int, keys binary, counts binary")
+        .groupBy("part")
+        .applyInArrow(merged, "part int, keys binary, counts binary, common boolean")
+    )
 
 
 def learn_language_model(docs: DataFrame, text_col: str = "text", min_share: float = 5e-7) -> LanguageModel:
     """Count the words and word pairs of all rows of ``docs``; null counts as an empty text.
 
     At most ``1 / min_share`` words, and as many pairs, are broadcast: those
-    that make up at least this share of all tokens.
+    that make up at least this share of all tokens.  The others are stored.
     """
     rows = docs.select(F.col(text_col).alias("text"))
-    words = store(_counted(rows), "word-counts")
+    words = store(_word_counts(rows), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     least = max(1.0, min_share * total)
     common = words.where(F.col("n") >= least).orderBy(F.desc("n"), "token").toArrow()
     numbers = {token: k for k, token in enumerate(common["token"].to_pylist())}
-    held = CommonWords(numbers, common["n"].to_numpy().astype(np.int64), None)
-    # a pair is no more frequent than its words, so pairs of common words are all that can be common
-    pairs = _counted(rows, held).where(F.col("n") >= least).toArrow()
-    filled = CountFilter(pairs["token"].to_numpy(), pairs["n"].to_numpy(), least)
-    return LanguageModel(words, total, distinct, CommonWords(held.numbers, held.counts, filled))
+    held = CommonWords(numbers, common["n"].to_numpy().astype(np.int64), 1 + total // PART)
+    pairs = store(_pair_counts(rows, held, least), "pair-counts")
+    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for part in pairs.where("common").toArrow().to_pylist():
+        counts.append(np.frombuffer(part["counts"], np.int64))
+        keys.append(_unsqueezed(part["keys"], np.uint32, len(counts[-1])).astype(np.int64) | part["part"] << 32)
+    filled = CountFilter(np.concatenate(keys), np.concatenate(counts), least)
+    return LanguageModel(words, pairs.where("NOT common").drop("common"), total, distinct, replace(held, pairs=filled))
 
 
 def score_texts(
@@ -169,67 +230,133 @@ def score_texts(
     shared, mass = docs.sparkSession.sparkContext.broadcast(model.common), model.mass
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-
-    def scored(texts: list[list[bytes]]) -> Iterator[tuple[int, int, float, float]]:
-        """Sums over each text, computed for a block of texts at once."""
-        common, lengths = shared.value, [len(tokens) for tokens in texts]
-        words, before, pairs = (np.concatenate(c) for c in zip(*map(common.pair_keys, texts), strict=True))
-        known = words >= 0
-        single = np.ones(len(words))
-        single[known] = (common.counts[words[known]] + 0.5) / mass
-        gain = np.full(len(words), np.log10(1 - pair_weight))
-        at = np.flatnonzero(pairs >= 0)
-        counts = common.pairs.counts(pairs[at])
-        at, counts = at[counts > 0], counts[counts > 0]
-        after = np.minimum(1, counts / common.counts[before[at]])
-        gain[at] = np.log10(1 - pair_weight + pair_weight * after / single[at])
-        starts = np.cumsum([0, *lengths[:-1]])
-        sums = [np.add.reduceat(c, starts).tolist() for c in (known.astype(np.int64), np.log10(single), gain)]
-        yield from zip(lengths, *sums, strict=True)
-
-    def common_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out, block = [], []
-            for text in as_bytes(batch.column(2)):
-                block.append(tokens_of(text))
-                if len(block) == 64 or sum(map(len, block)) > BLOCK:
-                    out += scored(block)
-                    block = []
-            if block:
-                out += scored(block)
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), types)] if out else [pa.array([], t) for t in types]
-            yield pa.record_batch([batch.column(0), batch.column(1), *columns], ["row", "id", "n_tokens", "known", "base", "gain"])
+    odds = pair_weight / (1 - pair_weight)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = shared.value.numbers
         for batch in batches:
-            owners, found = [], []
+            owners, places, found = [], [], []
             for row, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(2)), strict=True):
-                rare = Counter(t for t in tokens_of(text) if t not in numbers)
+                rare = shared.value.rare(tokens_of(text))
                 owners += [row] * len(rare)
-                found += rare.items()
-            names, counts = zip(*found) if found else ((), ())
-            yield pa.record_batch([pa.array(owners, pa.int64()), pa.array(names, pa.binary()), pa.array(counts, pa.int64())], ["row", "token", "times"])
+                places += range(len(rare))
+                found += rare
+            yield pa.record_batch([pa.array(owners, pa.int64()), pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["row", "place", "token"])
+
+    def scored(rows: list[int], texts: list[list[bytes]], rare: list[list[int] | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Sums over each text, computed for a block of texts at once; and row, key and weight of each pair to look up."""
+        common, lengths = shared.value, np.array([len(tokens) for tokens in texts])
+        words, keys = (np.concatenate(c) for c in zip(*map(common.numbered, texts), strict=True))
+        counts = np.append(common.counts, 0)[words]
+        starts = np.cumsum([0, *lengths[:-1]])
+        for start, tokens, found in zip(starts.tolist(), texts, rare, strict=True):
+            if found:
+                at = np.flatnonzero(words[start : start + len(tokens)] < 0)
+                names = [tokens[k] for k in at.tolist()]
+                n = dict(zip(dict.fromkeys(names), found, strict=True))
+                counts[start + at] = [n[name] for name in names]
+        single = (counts + 0.5) / mass
+        before = np.append(0, counts[:-1])
+        before[starts] = counts[starts + lengths - 1]
+        gain = np.full(len(words), np.log10(1 - pair_weight))
+        at = np.flatnonzero((counts > 0) & (before > 0))  # no other pair can have been seen
+        # a pair is no more frequent than its words, so pairs of common words are all that can be common
+        often, both = np.zeros(len(at)), np.minimum(counts[at], before[at]) >= common.pairs.least
+        often[both] = common.pairs.counts(keys[at[both]])
+        hit, rest = at[often > 0], at[often == 0]
+        gain[hit] += np.log10(1 + odds * np.minimum(1, often[often > 0] / before[hit]) / single[hit])
+        sums = [np.add.reduceat(c, starts) for c in ((counts > 0).astype(np.int64), np.log10(single), gain)]
+        return [lengths, *sums], [np.repeat(rows, lengths)[rest], keys[rest], (odds / before[rest] / single[rest]).astype(np.float32)]
+
+    fields = [("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("weights", pa.binary()), ("owners", pa.binary())]
+    sums = [("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
+
+    def batch_of(columns: dict[str, pa.Array], id_kind: pa.DataType, packed: bool) -> pa.RecordBatch:
+        """``columns``, with nulls for the others."""
+        names = [*(fields if packed else []), ("row", pa.int64()), ("id", id_kind), *sums]
+        size = len(next(iter(columns.values())))
+        return pa.record_batch([columns[n].cast(t) if n in columns else pa.nulls(size, t) for n, t in names], [n for n, _ in names])
+
+    def first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row of sums for each text, and packed pairs for each part."""
+        held: list[list[np.ndarray]] = []
+        kind = pa.null()
+
+        def packed() -> pa.RecordBatch:
+            owners, keys, weights = (np.concatenate(c) for c in zip(*held, strict=True))
+            order = np.argsort(keys >> 32, kind="stable")
+            owners, keys, weights = owners[order], keys[order], weights[order]
+            found = [(part, keys[at].astype(np.uint32).tobytes(), weights[at].tobytes(), _squeezed(owners[at])) for part, at in _by_part(keys)]
+            names = ["part", "keys", "weights", "owners"]
+            return batch_of({n: pa.array(c, dict(fields)[n]) for n, c in zip(names, zip(*found) if found else ((),) * 4)}, kind, True)
+
+        for batch in batches:
+            kind, out = batch.schema.field(1).type, []
+            numbers, rare = batch.column(0).to_pylist(), batch.column(3)
+            texts: list[list[bytes]] = []
+            size = 0
+            for end, text in enumerate(as_bytes(batch.column(2)), 1):
+                texts.append(tokens_of(text))
+                size += len(texts[-1])
+                if len(texts) == 64 or size > BLOCK or end == len(numbers):
+                    start = end - len(texts)
+                    done, pairs = scored(numbers[start:end], texts, rare[start:end].to_pylist())
+                    out.append(done)
+                    held.append(pairs)
+                    texts, size = [], 0
+                if sum(len(h[0]) for h in held) > HELD:
+                    yield packed()
+                    held.clear()
+            if out:
+                columns = {n: pa.array(np.concatenate(c)) for (n, _), c in zip(sums, zip(*out, strict=True), strict=True)}
+                parts = pa.array(np.array(numbers) % shared.value.parts)
+                yield batch_of({"part": parts, "row": batch.column(0), "id": batch.column(1), **columns}, kind, True)
+        if held:
+            yield packed()
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums as they are, and what the pairs of a part add to each text; a part's counts come before its pairs."""
+        part, known, counts = -1, np.empty(0, np.uint32), np.empty(0, np.int64)
+        for batch in batches:
+            kind, owners, gains = batch.schema.field("id").type, [], []
+            for k, here in enumerate(batch["part"].to_pylist()):
+                if batch["counts"][k].is_valid:
+                    part, counts = here, np.frombuffer(batch["counts"][k].as_buffer(), np.int64).copy()
+                    known = _unsqueezed(batch["keys"][k].as_buffer(), np.uint32, len(counts))
+                elif batch["keys"][k].is_valid and here == part and len(known):
+                    keys, weights = (np.frombuffer(batch[c][k].as_buffer(), t) for c, t in (("keys", np.uint32), ("weights", np.float32)))
+                    rows = _unsqueezed(batch["owners"][k].as_buffer(), np.int64, len(keys))
+                    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                    gain = np.log10(1 + np.where(known[at] == keys, counts[at], 0) * weights.astype(np.float64))
+                    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                    owners.append(rows[starts])
+                    gains.append(np.add.reduceat(gain, starts))
+            texts = batch.filter(batch["row"].is_valid())
+            yield batch_of({n: texts[n] for n in ("row", "id", *dict(sums))}, kind, False)
+            if owners:
+                yield batch_of({"row": pa.array(np.concatenate(owners)), "gain": pa.array(np.concatenate(gains))}, kind, False)
 
-    common = rows.mapInArrow(common_part, f"row long, id {id_type}, n_tokens long, known long, base double, gain double")
     # both passes take the same columns, so that rows keep their numbers
-    rare = rows.mapInArrow(rare_words, "row long, token binary, times long")
-    n = F.coalesce("n", F.lit(0))
-    rest = (
-        rare.join(model.words, "token", "left")
+    rare = (
+        rows.mapInArrow(rare_words, "row long, place int, token binary")
+        .join(model.words, "token", "left")
         .groupBy("row")
-        .agg(
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10((n + 0.5) / F.lit(mass))).alias("rare_base"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).alias("found"))
+        .select("row", F.col("found.n").alias("rare"))
+    )
+    result = f"row long, id {id_type}, n_tokens long, known long, base double, gain double"
+    asked = rows.join(rare, "row", "left").mapInArrow(first_part, f"part int, keys binary, counts binary, weights binary, owners binary, {result}")
+    answered = (
+        asked.unionByName(model.pairs, allowMissingColumns=True)
+        .repartition("part")
+        .sortWithinPartitions("part", F.col("counts").isNull())
+        .mapInArrow(looked_up, result)
     )
-    base = F.col("base") + F.coalesce("rare_base", F.lit(0.0))
-    return common.join(rest, "row", "left").select(
+    totals = answered.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *(F.sum(n).alias(n) for n, _ in sums))
+    return totals.select(
         "id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.col("known").alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        F.col("base").alias("base_score"),
+        (F.col("base") + F.col("gain")).alias("score"),
     )

@@ -40,7 +40,8 @@ def test_more_languages_than_one_mask_holds():
     assert shares.argmax() == 69 and shares[69] == 1
 
 
-def test_base_scores_and_pairs(spark):
+def test_base_scores_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART", 100)
     rng = random.Random(1)
     texts = [" ".join(rng.choice("aBcdefgh") for _ in range(rng.randrange(30))) for _ in range(50)]
     texts += ["New words here", None, "", "phrase that all repeat"] + ["phrase that all repeat"] * 20
@@ -48,8 +49,9 @@ def test_base_scores_and_pairs(spark):
     train = docs.where("doc_id < 40 or doc_id > 53")
     tokens = [[*(t or "").lower().split(), None] for t in texts]
     counts = Counter(w for i, t in enumerate(tokens) if i < 40 or i > 53 for w in t)
+    pairs = Counter(p for i, t in enumerate(tokens) if i < 40 or i > 53 for p in zip([None, *t], t))
     total, mass = sum(counts.values()), sum(counts.values()) + 0.5 * (len(counts) + 1)
-    for share in (5e-7, 0.05):  # all words common; most looked up by the join
+    for share in (5e-7, 0.05, 0.5):  # all words common; most looked up by the join; all looked up
         model = language_model.learn_language_model(train, min_share=share)
         got = {r.id: r for r in language_model.score_texts(docs, model).collect()}
         assert len(got) == len(texts)
@@ -57,8 +59,10 @@ def test_base_scores_and_pairs(spark):
             assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 0.5) / mass) for w in t), rel_tol=1e-9)
             assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(counts[w] > 0 for w in t), total)
             assert got[i].score <= 0
-        # only pairs of common words help
-        assert (got[53].score > got[53].base_score + 1) == (share < 0.05)
+            exact = sum(math.log10(0.95 * (counts[w] + 0.5) / mass + 0.05 * pairs[b, w] / max(1, counts[b])) for b, w in zip([None, *t], t))
+            # common pairs are counted in powers of two; with the largest share there are none
+            assert math.isclose(got[i].score, exact, rel_tol=1e-6 if share == 0.5 else 0.1)
+        assert got[53].score > got[53].base_score + 1
     empty = language_model.learn_language_model(docs.limit(0))
     assert language_model.score_texts(docs, empty).where("n_known = 0 and base_score = 0 or n_tokens > 1").count() == len(texts)
 
