@@ -21,6 +21,25 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """Places of the smallest value, the first of equal ones, of all windows of ``size`` values; each place once."""
+    count = len(values) - size + 1
+    if count <= 0:
+        return np.empty(0, np.int64)
+    padded = np.append(values, np.full(-len(values) % size, values.dtype.type(2**64 - 1))).reshape(-1, size)
+    # a window is the end of one stretch of ``size`` values and the beginning of the next
+    ahead = np.minimum.accumulate(padded, axis=1)
+    new = np.concatenate([np.ones((len(padded), 1), bool), ahead[:, 1:] < ahead[:, :-1]], axis=1)
+    places = np.arange(padded.size).reshape(-1, size)
+    first_ahead = np.maximum.accumulate(np.where(new, places, 0), axis=1).ravel()
+    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1]
+    first_behind = np.minimum.accumulate(np.where(padded == behind, places, padded.size)[:, ::-1], axis=1)[:, ::-1].ravel()
+    left, right = first_behind[:count], first_ahead[size - 1 : size - 1 + count]
+    flat = padded.ravel()
+    chosen = np.where(flat[left] <= flat[right], left, right)
+    return np.unique(chosen)
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hash, modulo 2 ** 64, of every run of ``length`` consecutive word numbers."""
     if len(words) < length:
