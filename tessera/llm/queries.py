@@ -17,6 +17,7 @@ from tessera.llm import (
     matrix_packing,
     passage_dedup,
     simhash,
+    token_alignment,
     url_rules,
 )
 from tessera.llm.tokens import read_vocabulary
@@ -107,3 +108,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.learn_language_model(docs.where(_share_of_ids(5) != 1))
     scored = language_model.score_texts(docs, model).withColumnRenamed("id", "doc_id")
     return scored.withColumn("held_out", _share_of_ids(5) == 1)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer match in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, folder, "documents")
+    return token_alignment.alignment_statistics(docs, read_vocabulary(vocabulary_path()), model).withColumnRenamed("id", "doc_id")

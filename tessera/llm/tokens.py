@@ -30,13 +30,14 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: tuple) -> tiktoken.Encoding:
+def byte_level_encoding(ranks: tuple) -> tiktoken.Encoding:
+    """Encoding by a vocabulary given as pairs of bytes and id."""
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
 
 
 def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     """Function from a text (null counts as empty) to its ids and one closing ``END_ID``, as little-endian uint32."""
-    encode = _encoding(tuple(ranks.items())).encode_ordinary
+    encode = byte_level_encoding(tuple(ranks.items())).encode_ordinary
     return lambda text: np.array([*encode(text or ""), END_ID], "<u4")
 
 
