@@ -78,7 +78,7 @@ def _seeds(words: np.ndarray, runs: dict[tuple[int, int], int], low: int) -> np.
         if 2 * period <= gram:
             usable[start : max(start, end - gram + 1)] = 0
     usable = usable[:-1].astype(bool)
-    selected = window_minima(np.where(usable, hashes, np.uint64(2**64 - 1)), 2 * gram)
+    selected = np.unique(window_minima(np.where(usable, hashes, np.uint64(2**64 - 1)), 2 * gram))
     selected = selected[usable[selected]]
     order = np.argsort(hashes[selected], kind="stable")
     places, names = selected[order], hashes[selected][order]

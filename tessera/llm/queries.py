@@ -17,6 +17,7 @@ from tessera.llm import (
     matrix_packing,
     passage_dedup,
     simhash,
+    string_dedup,
     token_alignment,
     url_rules,
 )
@@ -116,3 +117,9 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
         model = file.read()
     docs = read_table(spark, folder, "documents")
     return token_alignment.alignment_statistics(docs, read_vocabulary(vocabulary_path()), model).withColumnRenamed("id", "doc_id")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document without the strings of 400 bytes that occur more than once."""
+    kept = string_dedup.drop_repeated_strings(read_table(spark, folder, "documents"), finish=lambda text: F.sha2(text, 256))
+    return kept.withColumnsRenamed({"id": "doc_id", "text": "kept_sha256"})

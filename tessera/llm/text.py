@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -21,8 +23,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def row_key(row_id: Column, text: Column) -> Column:
+    """16 bytes that name a row by its id and text, and so stay the same however often and in what parts it is read."""
+    return F.unhex(F.md5(F.concat(F.coalesce(F.concat(F.lit("="), row_id.cast("string")), F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")))))
+
+
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
-    """Places of the smallest value, the first of equal ones, of all windows of ``size`` values; each place once."""
+    """The place of the smallest value, the first of equal ones, in each window of ``size`` values."""
     count = len(values) - size + 1
     if count <= 0:
         return np.empty(0, np.int64)
@@ -36,8 +43,7 @@ def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     first_behind = np.minimum.accumulate(np.where(padded == behind, places, padded.size)[:, ::-1], axis=1)[:, ::-1].ravel()
     left, right = first_behind[:count], first_ahead[size - 1 : size - 1 + count]
     flat = padded.ravel()
-    chosen = np.where(flat[left] <= flat[right], left, right)
-    return np.unique(chosen)
+    return np.where(flat[left] <= flat[right], left, right)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:

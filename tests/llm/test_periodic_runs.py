@@ -47,8 +47,8 @@ def test_window_minima():
     rng = np.random.default_rng(4)
     for size in (1, 2, 7, 50):
         values = rng.integers(0, 9, 200, dtype=np.uint64)
-        expected = {k + int(values[k : k + size].argmin()) for k in range(len(values) - size + 1)}
-        assert window_minima(values, size).tolist() == sorted(expected)
+        expected = [k + int(values[k : k + size].argmin()) for k in range(len(values) - size + 1)]
+        assert window_minima(values, size).tolist() == expected
     assert len(window_minima(np.empty(0, np.uint64), 3)) == 0
 
 
