@@ -9,6 +9,7 @@ after the filter's expected false positives are taken out.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -89,6 +90,7 @@ def learn_languages(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         waiting: dict[str, list[np.ndarray]] = {}
+        size: Counter[str] = Counter()
 
         def settle(lang: str) -> None:
             values, counts = np.unique(np.concatenate(waiting.pop(lang)), return_counts=True)
@@ -108,8 +110,10 @@ def learn_languages(
             for lang, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(1)), strict=True):
                 for block in grams(text):
                     waiting.setdefault(lang, []).append(block)
-                    if sum(map(len, waiting[lang])) > BLOCK:
+                    size[lang] += len(block)
+                    if size[lang] > BLOCK:
                         settle(lang)
+                        size[lang] = 0
             if sum(len(values) for values, _ in found.values()) > 4 * BLOCK:
                 yield from counted()
         for lang in list(waiting):

@@ -20,10 +20,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import as_bytes
+from tessera.llm.text import as_bytes, compressed, row_key
 from tessera.sources.checkpoints import store
 
 END = b"\n"  # closes every text; never a word, as it is white space
@@ -142,6 +143,16 @@ def _unsqueezed(data: bytes | pa.Buffer, kind: type, size: int) -> np.ndarray:
     return np.cumsum(np.frombuffer(steps, kind), dtype=kind)
 
 
+def _by_planes(values: np.ndarray) -> bytes:
+    """Compressed float32 values, all first bytes before all second ones, because exponents are alike."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _from_planes(data: pa.Buffer, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.float32).ravel()
+
+
 def _by_part(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each part with its place in ``keys``, which are ordered by part."""
     parts = keys >> 32
@@ -224,23 +235,23 @@ def score_texts(
     the log10 probability by single words, smoothed by half a count; ``score``
     gives the pair's share the weight ``pair_weight`` and single words the
     rest.  Null counts as an empty text; repeated rows and rows without an id
-    are scored like any other; other columns are ignored.  Rows are told apart
-    by their place in the input, which must not change between reads.
+    are scored like any other; other columns are ignored.
     """
     shared, mass = docs.sparkSession.sparkContext.broadcast(model.common), model.mass
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     odds = pair_weight / (1 - pair_weight)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, places, found = [], [], []
-            for row, text in zip(batch.column(0).to_pylist(), as_bytes(batch.column(2)), strict=True):
+            for k, text in enumerate(as_bytes(batch.column(1))):
                 rare = shared.value.rare(tokens_of(text))
-                owners += [row] * len(rare)
+                owners += [k] * len(rare)
                 places += range(len(rare))
                 found += rare
-            yield pa.record_batch([pa.array(owners, pa.int64()), pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["row", "place", "token"])
+            keys = batch.column(0).take(pa.array(owners, pa.int64()))
+            yield pa.record_batch([keys, pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["key", "place", "token"])
 
     def scored(rows: list[int], texts: list[list[bytes]], rare: list[list[int] | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Sums over each text, computed for a block of texts at once; and row, key and weight of each pair to look up."""
@@ -279,13 +290,13 @@ def score_texts(
     def first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row of sums for each text, and packed pairs for each part."""
         held: list[list[np.ndarray]] = []
-        kind = pa.null()
+        waiting, kind, unpack = 0, pa.null(), zstandard.ZstdDecompressor().decompress
 
         def packed() -> pa.RecordBatch:
             owners, keys, weights = (np.concatenate(c) for c in zip(*held, strict=True))
             order = np.argsort(keys >> 32, kind="stable")
             owners, keys, weights = owners[order], keys[order], weights[order]
-            found = [(part, keys[at].astype(np.uint32).tobytes(), weights[at].tobytes(), _squeezed(owners[at])) for part, at in _by_part(keys)]
+            found = [(part, keys[at].astype(np.uint32).tobytes(), _by_planes(weights[at]), _squeezed(owners[at])) for part, at in _by_part(keys)]
             names = ["part", "keys", "weights", "owners"]
             return batch_of({n: pa.array(c, dict(fields)[n]) for n, c in zip(names, zip(*found) if found else ((),) * 4)}, kind, True)
 
@@ -295,17 +306,19 @@ def score_texts(
             texts: list[list[bytes]] = []
             size = 0
             for end, text in enumerate(as_bytes(batch.column(2)), 1):
-                texts.append(tokens_of(text))
+                texts.append(tokens_of(unpack(text)))
                 size += len(texts[-1])
                 if len(texts) == 64 or size > BLOCK or end == len(numbers):
                     start = end - len(texts)
                     done, pairs = scored(numbers[start:end], texts, rare[start:end].to_pylist())
                     out.append(done)
                     held.append(pairs)
+                    waiting += len(pairs[0])
                     texts, size = [], 0
-                if sum(len(h[0]) for h in held) > HELD:
+                if waiting > HELD:
                     yield packed()
                     held.clear()
+                    waiting = 0
             if out:
                 columns = {n: pa.array(np.concatenate(c)) for (n, _), c in zip(sums, zip(*out, strict=True), strict=True)}
                 parts = pa.array(np.array(numbers) % shared.value.parts)
@@ -323,7 +336,8 @@ def score_texts(
                     part, counts = here, np.frombuffer(batch["counts"][k].as_buffer(), np.int64).copy()
                     known = _unsqueezed(batch["keys"][k].as_buffer(), np.uint32, len(counts))
                 elif batch["keys"][k].is_valid and here == part and len(known):
-                    keys, weights = (np.frombuffer(batch[c][k].as_buffer(), t) for c, t in (("keys", np.uint32), ("weights", np.float32)))
+                    keys = np.frombuffer(batch["keys"][k].as_buffer(), np.uint32)
+                    weights = _from_planes(batch["weights"][k].as_buffer(), len(keys))
                     rows = _unsqueezed(batch["owners"][k].as_buffer(), np.int64, len(keys))
                     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                     gain = np.log10(1 + np.where(known[at] == keys, counts[at], 0) * weights.astype(np.float64))
@@ -335,16 +349,19 @@ def score_texts(
             if owners:
                 yield batch_of({"row": pa.array(np.concatenate(owners)), "gain": pa.array(np.concatenate(gains))}, kind, False)
 
-    # both passes take the same columns, so that rows keep their numbers
     rare = (
-        rows.mapInArrow(rare_words, "row long, place int, token binary")
+        rows.select("key", "text")
+        .mapInArrow(rare_words, "key binary, place int, token binary")
         .join(model.words, "token", "left")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).alias("found"))
-        .select("row", F.col("found.n").alias("rare"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).alias("found"))
+        .select("key", F.col("found.n").alias("rare"))
     )
+    # numbered where they are scored, as equal rows have equal keys
+    texts = rows.select("key", "id", compressed("text").alias("text")).join(rare, "key", "left")
+    texts = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", "rare")
     result = f"row long, id {id_type}, n_tokens long, known long, base double, gain double"
-    asked = rows.join(rare, "row", "left").mapInArrow(first_part, f"part int, keys binary, counts binary, weights binary, owners binary, {result}")
+    asked = texts.mapInArrow(first_part, f"part int, keys binary, counts binary, weights binary, owners binary, {result}")
     answered = (
         asked.unionByName(model.pairs, allowMissingColumns=True)
         .repartition("part")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import as_bytes, run_hashes
+from tessera.llm.text import as_bytes, row_key, run_hashes
 from tessera.sources.checkpoints import store
 
 PARTS = 64
@@ -84,10 +84,9 @@ def drop_repeated_passages(
     empty.  Rows with the same id do not affect each other, and rows without
     an id neither lose words nor cause losses.  Other columns are ignored.
 
-    Runs of words are compared by 64-bit hashes.  Rows are told apart by their
-    place in the input, which must not change between reads.
+    Runs of words are compared by 128 bits of hashes.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     known = rows.where("id is not null and text is not null")
 
@@ -105,15 +104,15 @@ def drop_repeated_passages(
                 columns = [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(np.concatenate(places), pa.int32()), pa.array(np.concatenate(anchors))]
                 yield pa.record_batch(columns, ["row", "id", "at", "anchor"])
 
-    anchors = known.mapInArrow(index, f"row long, id {id_type}, at int, anchor long")
+    anchors = known.mapInArrow(index, f"row binary, id {id_type}, at int, anchor long")
     # PARTS follow from the key and change no group, but make the joins below shuffle both sides by the key
     # alone, which lets adaptive execution split a passage that very many documents have
     first = anchors.groupBy("anchor", F.pmod("anchor", F.lit(PARTS))).agg(F.min(F.struct("id", "row", "at")).alias("first"), F.max("id").alias("last_id"))
     shared = anchors.join(first.where("first.id < last_id").select("anchor", "first"), "anchor")
     repeats = shared.groupBy("row").agg(
-        F.collect_list(F.struct("at", F.col("first.row").alias("source"), F.col("first.at").alias("source_at"), (F.col("first.id") < F.col("id")).alias("earlier"))).alias("repeats")
+        F.collect_list(F.struct("at", F.xxhash64("first.row").alias("source"), F.col("first.at").alias("source_at"), (F.col("first.id") < F.col("id")).alias("earlier"))).alias("repeats")
     )
-    subjects = store(known.join(repeats, "row"), "repeated-passages")
+    subjects = store(known.join(repeats, "row").dropDuplicates(["row"]), "repeated-passages")
 
     def boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,13 +124,13 @@ def drop_repeated_passages(
                 for start, end in _covered(repeats, window):
                     open_windows[start : end - window + 1] = False
                 starts = np.flatnonzero(open_windows)
-                hashes = run_hashes(numbers, window)[starts].view(np.int64)
+                hashes = [run_hashes(n, window)[starts].view(np.int64) for n in (numbers, numbers ^ numbers >> np.uint64(32))]
                 owner = pa.array(np.full(len(starts), k))
-                yield pa.record_batch([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int32()), pa.array(hashes)], ["row", "id", "start", "run"])
+                yield pa.record_batch([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(starts, pa.int32()), *map(pa.array, hashes)], ["row", "id", "start", "run", "check"])
 
-    windows = subjects.mapInArrow(boundaries, f"row long, id {id_type}, start int, run long")
-    earliest = windows.groupBy("run", F.pmod("run", F.lit(PARTS))).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").select("run", "first_id")
-    crossing = windows.join(earliest, "run").where("id > first_id").groupBy("row").agg(F.collect_list("start").alias("starts"))
+    windows = subjects.mapInArrow(boundaries, f"row binary, id {id_type}, start int, run long, check long")
+    earliest = windows.groupBy("run", "check", F.pmod("run", F.lit(PARTS))).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").select("run", "check", "first_id")
+    crossing = windows.join(earliest, ["run", "check"]).where("id > first_id").groupBy("row").agg(F.collect_list("start").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +152,7 @@ def drop_repeated_passages(
     changed = (
         subjects.join(crossing, "row", "left")
         .select("row", "text", "repeats", "starts")
-        .mapInArrow(cut, "row long, n_removed long, text string")
+        .mapInArrow(cut, "row binary, n_removed long, text string")
         .select("row", "n_removed", finish(F.col("text")).alias("cut"))
     )
     joined = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x09-\\x0D ]+", " "))

@@ -108,7 +108,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     model = language_model.learn_language_model(docs.where(_share_of_ids(5) != 1))
     scored = language_model.score_texts(docs, model).withColumnRenamed("id", "doc_id")
-    return scored.withColumn("held_out", _share_of_ids(5) == 1)
+    return scored.select("doc_id", (_share_of_ids(5) == 1).alias("held_out"), *scored.columns[1:])
 
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:

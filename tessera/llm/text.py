@@ -6,8 +6,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -23,6 +25,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+@F.arrow_udf(BinaryType())
+def compressed(texts: pa.Array) -> pa.Array:
+    """UTF-8 texts packed for a shuffle; null counts as empty."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array(map(pack, as_bytes(texts)), pa.binary())
+
+
 def row_key(row_id: Column, text: Column) -> Column:
     """16 bytes that name a row by its id and text, and so stay the same however often and in what parts it is read."""
     return F.unhex(F.md5(F.concat(F.coalesce(F.concat(F.lit("="), row_id.cast("string")), F.lit("")), F.lit("\n"), F.coalesce(text, F.lit("")))))

@@ -155,3 +155,22 @@ def test_repeated_passages(spark):
     assert Counter((r.id, r.n_words, r.n_removed, r.text) for r in got) == expected
     assert sum(r.n_removed for r in got) > 500
     assert passage_dedup.drop_repeated_passages(frame(spark, [])).count() == 0
+
+
+def test_passages_do_not_depend_on_splits(spark, tmp_path):
+    """The cluster may grow between the reads of a table, which then is split among tasks in another way."""
+    rng = random.Random(12)
+    shared = " ".join(f"w{k}" for k in range(60))
+    rows = [(k, f"{k} {shared if k % 3 else ''} " + " ".join(rng.choice("abcdefgh") * 9 for _ in range(200))) for k in range(600)]
+    frame(spark, rows).write.option("parquet.block.size", 20_000).parquet(f"{tmp_path}/docs")
+    settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "2"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = spark.read.parquet(f"{tmp_path}/docs")
+        cut = passage_dedup.drop_repeated_passages(docs)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "32")
+        assert {r.id: r.n_removed for r in cut.collect()} == {k: 60 if k % 3 and k > 1 else 0 for k in range(600)}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
