@@ -20,12 +20,12 @@ ROW = "_pipeline_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number per row, so repeated and missing ids stay apart.
+    """Documents with the file and place each row is read from, so repeated and missing ids stay apart.
 
-    The stages read stored files, whose splits and order do not change
-    between reads, so a row keeps its number when it is read again.
+    These stay the same however the files are split among tasks.  ``docs``
+    must be read from Parquet files directly.
     """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return docs.withColumn(ROW, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
 
 
 def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
