@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import as_bytes, compressed, row_key
+from tessera.llm.text import as_bytes, compressed
 from tessera.sources.checkpoints import store
 
 END = b"\n"  # closes every text; never a word, as it is white space
@@ -32,6 +32,7 @@ HELD = 1 << 20
 BLOCK = 1 << 16
 PART = 1 << 20  # training tokens for each part of the rarer pairs
 PROBES = 6
+COUNT_BITS = 36  # counts of words that are not broadcast
 BITS_PER_ENTRY = 16
 MIXERS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
 
@@ -133,6 +134,16 @@ def _word_counts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(words, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Compressed counts, most of which are small; eight bytes with their number come first."""
+    return len(counts).to_bytes(8, "little") + pa.compress(counts.astype(np.int64).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), np.int64)
+
+
 def _squeezed(values: np.ndarray) -> bytes:
     """Compressed steps between ``values``, which are small where these are in order."""
     return pa.compress(np.diff(values, prepend=values.dtype.type(0)).tobytes(), codec="zstd", asbytes=True)
@@ -144,13 +155,15 @@ def _unsqueezed(data: bytes | pa.Buffer, kind: type, size: int) -> np.ndarray:
 
 
 def _by_planes(values: np.ndarray) -> bytes:
-    """Compressed float32 values, all first bytes before all second ones, because exponents are alike."""
-    return pa.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+    """Compressed float32 values rounded to three bytes, all first bytes before all second ones, because exponents are alike."""
+    rounded = values.view(np.uint32) + np.uint32(128)
+    return pa.compress(rounded.view(np.uint8).reshape(-1, 4)[:, 1:].T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _from_planes(data: pa.Buffer, size: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(data, 4 * size, codec="zstd"), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view(np.float32).ravel()
+    values = np.zeros((size, 4), np.uint8)
+    values[:, 1:] = np.frombuffer(pa.decompress(data, 3 * size, codec="zstd"), np.uint8).reshape(3, -1).T
+    return values.view(np.float32).ravel()
 
 
 def _by_part(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -171,7 +184,7 @@ def _pair_counts(rows: DataFrame, common: CommonWords, least: float) -> DataFram
 
         def packed() -> pa.RecordBatch:
             keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
-            found = [(part, _squeezed(keys[at].astype(np.uint32)), counts[at].tobytes()) for part, at in _by_part(keys)]
+            found = [(part, _squeezed(keys[at].astype(np.uint32)), _packed(counts[at])) for part, at in _by_part(keys)]
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found) if found else ((), (), ()), kinds)], ["part", "keys", "counts"])
 
         for batch in batches:
@@ -185,7 +198,7 @@ def _pair_counts(rows: DataFrame, common: CommonWords, least: float) -> DataFram
         yield packed()
 
     def merged(table: pa.Table) -> pa.Table:
-        each = [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()]
+        each = [_unpacked(c) for c in table["counts"].to_pylist()]
         keys = np.concatenate([_unsqueezed(k, np.uint32, len(c)) for k, c in zip(table["keys"].to_pylist(), each, strict=True)])
         counts = np.concatenate(each)
         order = np.argsort(keys, kind="stable")
@@ -193,7 +206,7 @@ def _pair_counts(rows: DataFrame, common: CommonWords, least: float) -> DataFram
         starts = np.flatnonzero(np.diff(keys.astype(np.int64), prepend=-1))
         keys, counts = keys[starts], np.add.reduceat(counts[order], starts)
         often = counts >= least
-        columns = [[_squeezed(keys[x]) for x in (often, ~often)], [counts[x].tobytes() for x in (often, ~often)]]
+        columns = [[_squeezed(keys[x]) for x in (often, ~often)], [_packed(counts[x]) for x in (often, ~often)]]
         return pa.table([pa.array([table["part"][0].as_py()] * 2, pa.int32()), *(pa.array(c, pa.binary()) for c in columns), pa.array([True, False])], ["part", "keys", "counts", "common"])
 
     kinds = [pa.int32(), pa.binary(), pa.binary()]
@@ -220,7 +233,7 @@ def learn_language_model(docs: DataFrame, text_col: str = "text", min_share: flo
     pairs = store(_pair_counts(rows, held, least), "pair-counts")
     keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for part in pairs.where("common").toArrow().to_pylist():
-        counts.append(np.frombuffer(part["counts"], np.int64))
+        counts.append(_unpacked(part["counts"]))
         keys.append(_unsqueezed(part["keys"], np.uint32, len(counts[-1])).astype(np.int64) | part["part"] << 32)
     filled = CountFilter(np.concatenate(keys), np.concatenate(counts), least)
     return LanguageModel(words, pairs.where("NOT common").drop("common"), total, distinct, replace(held, pairs=filled))
@@ -238,20 +251,21 @@ def score_texts(
     are scored like any other; other columns are ignored.
     """
     shared, mass = docs.sparkSession.sparkContext.broadcast(model.common), model.mass
-    rows = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    both = F.col(id_col), F.col(text_col)
+    rows = docs.select(F.xxhash64(*both).alias("key"), F.hash(*both).alias("check"), both[0].alias("id"), both[1].alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     odds = pair_weight / (1 - pair_weight)
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, places, found = [], [], []
-            for k, text in enumerate(as_bytes(batch.column(1))):
+            for k, text in enumerate(as_bytes(batch.column(2))):
                 rare = shared.value.rare(tokens_of(text))
                 owners += [k] * len(rare)
                 places += range(len(rare))
                 found += rare
-            keys = batch.column(0).take(pa.array(owners, pa.int64()))
-            yield pa.record_batch([keys, pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["key", "place", "token"])
+            keys = [batch.column(k).take(pa.array(owners, pa.int64())) for k in (0, 1)]
+            yield pa.record_batch([*keys, pa.array(places, pa.int32()), pa.array(found, pa.binary())], ["key", "check", "place", "token"])
 
     def scored(rows: list[int], texts: list[list[bytes]], rare: list[list[int] | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Sums over each text, computed for a block of texts at once; and row, key and weight of each pair to look up."""
@@ -333,7 +347,7 @@ def score_texts(
             kind, owners, gains = batch.schema.field("id").type, [], []
             for k, here in enumerate(batch["part"].to_pylist()):
                 if batch["counts"][k].is_valid:
-                    part, counts = here, np.frombuffer(batch["counts"][k].as_buffer(), np.int64).copy()
+                    part, counts = here, _unpacked(batch["counts"][k].as_py())
                     known = _unsqueezed(batch["keys"][k].as_buffer(), np.uint32, len(counts))
                 elif batch["keys"][k].is_valid and here == part and len(known):
                     keys = np.frombuffer(batch["keys"][k].as_buffer(), np.uint32)
@@ -349,16 +363,18 @@ def score_texts(
             if owners:
                 yield batch_of({"row": pa.array(np.concatenate(owners)), "gain": pa.array(np.concatenate(gains))}, kind, False)
 
+    # a rare word's place and count share one number, as its count has a bound
+    numbered = F.shiftleft(F.col("place").cast("long"), COUNT_BITS).bitwiseOR(F.coalesce("n", F.lit(0)))
     rare = (
-        rows.select("key", "text")
-        .mapInArrow(rare_words, "key binary, place int, token binary")
+        rows.select("key", "check", "text")
+        .mapInArrow(rare_words, "key long, check int, place int, token binary")
         .join(model.words, "token", "left")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("place", F.coalesce("n", F.lit(0)).alias("n")))).alias("found"))
-        .select("key", F.col("found.n").alias("rare"))
+        .groupBy("key", "check")
+        .agg(F.sort_array(F.collect_set(numbered)).alias("found"))
+        .select("key", "check", F.transform("found", lambda n: n.bitwiseAND((1 << COUNT_BITS) - 1)).alias("rare"))
     )
     # numbered where they are scored, as equal rows have equal keys
-    texts = rows.select("key", "id", compressed("text").alias("text")).join(rare, "key", "left")
+    texts = rows.withColumn("text", compressed("text")).join(rare, ["key", "check"], "left")
     texts = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", "rare")
     result = f"row long, id {id_type}, n_tokens long, known long, base double, gain double"
     asked = texts.mapInArrow(first_part, f"part int, keys binary, counts binary, weights binary, owners binary, {result}")

@@ -161,7 +161,7 @@ def test_passages_do_not_depend_on_splits(spark, tmp_path):
     """The cluster may grow between the reads of a table, which then is split among tasks in another way."""
     rng = random.Random(12)
     shared = " ".join(f"w{k}" for k in range(60))
-    rows = [(k, f"{k} {shared if k % 3 else ''} " + " ".join(rng.choice("abcdefgh") * 9 for _ in range(200))) for k in range(600)]
+    rows = [(k, f"{k} {shared if k % 3 else ''} " + " ".join(f"{k}-{rng.random()}" for _ in range(99))) for k in range(600)]
     frame(spark, rows).write.option("parquet.block.size", 20_000).parquet(f"{tmp_path}/docs")
     settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "2"}
     try:
