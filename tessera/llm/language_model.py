@@ -295,24 +295,26 @@ def score_texts(
     fields = [("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("weights", pa.binary()), ("owners", pa.binary())]
     sums = [("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
 
-    def batch_of(columns: dict[str, pa.Array], id_kind: pa.DataType, packed: bool) -> pa.RecordBatch:
+    gained = [("owners", pa.binary()), ("gains", pa.binary())]
+
+    def batch_of(columns: dict[str, pa.Array], id_kind: pa.DataType, extra: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
         """``columns``, with nulls for the others."""
-        names = [*(fields if packed else []), ("row", pa.int64()), ("id", id_kind), *sums]
+        names = [*extra, ("block", pa.int64()), ("row", pa.int64()), ("id", id_kind), *sums]
         size = len(next(iter(columns.values())))
         return pa.record_batch([columns[n].cast(t) if n in columns else pa.nulls(size, t) for n, t in names], [n for n, _ in names])
 
     def first_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and packed pairs for each part."""
+        """A row of sums for each text, and packed pairs for each part; the texts of a batch form a block."""
         held: list[list[np.ndarray]] = []
         waiting, kind, unpack = 0, pa.null(), zstandard.ZstdDecompressor().decompress
 
-        def packed() -> pa.RecordBatch:
+        def packed(block: int) -> pa.RecordBatch:
             owners, keys, weights = (np.concatenate(c) for c in zip(*held, strict=True))
             order = np.argsort(keys >> 32, kind="stable")
             owners, keys, weights = owners[order], keys[order], weights[order]
-            found = [(part, keys[at].astype(np.uint32).tobytes(), _by_planes(weights[at]), _squeezed(owners[at])) for part, at in _by_part(keys)]
-            names = ["part", "keys", "weights", "owners"]
-            return batch_of({n: pa.array(c, dict(fields)[n]) for n, c in zip(names, zip(*found) if found else ((),) * 4)}, kind, True)
+            found = [(part, keys[at].astype(np.uint32).tobytes(), _by_planes(weights[at]), _squeezed(owners[at] - block), block) for part, at in _by_part(keys)]
+            names = ["part", "keys", "weights", "owners", "block"]
+            return batch_of({n: pa.array(c, dict(fields).get(n, pa.int64())) for n, c in zip(names, zip(*found) if found else ((),) * 5)}, kind, fields)
 
         for batch in batches:
             kind, out = batch.schema.field(1).type, []
@@ -329,22 +331,21 @@ def score_texts(
                     held.append(pairs)
                     waiting += len(pairs[0])
                     texts, size = [], 0
-                if waiting > HELD:
-                    yield packed()
+                if waiting > HELD or end == len(numbers):
+                    yield packed(numbers[0])
                     held.clear()
                     waiting = 0
             if out:
                 columns = {n: pa.array(np.concatenate(c)) for (n, _), c in zip(sums, zip(*out, strict=True), strict=True)}
                 parts = pa.array(np.array(numbers) % shared.value.parts)
-                yield batch_of({"part": parts, "row": batch.column(0), "id": batch.column(1), **columns}, kind, True)
-        if held:
-            yield packed()
+                block = pa.repeat(numbers[0], len(numbers))
+                yield batch_of({"part": parts, "block": block, "row": batch.column(0), "id": batch.column(1), **columns}, kind, fields)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sums as they are, and what the pairs of a part add to each text; a part's counts come before its pairs."""
         part, known, counts = -1, np.empty(0, np.uint32), np.empty(0, np.int64)
         for batch in batches:
-            kind, owners, gains = batch.schema.field("id").type, [], []
+            kind, found = batch.schema.field("id").type, []
             for k, here in enumerate(batch["part"].to_pylist()):
                 if batch["counts"][k].is_valid:
                     part, counts = here, _unpacked(batch["counts"][k].as_py())
@@ -356,12 +357,22 @@ def score_texts(
                     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                     gain = np.log10(1 + np.where(known[at] == keys, counts[at], 0) * weights.astype(np.float64))
                     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                    owners.append(rows[starts])
-                    gains.append(np.add.reduceat(gain, starts))
+                    found.append((batch["block"][k].as_py(), _squeezed(rows[starts]), np.add.reduceat(gain, starts).astype(np.float32).tobytes()))
             texts = batch.filter(batch["row"].is_valid())
-            yield batch_of({n: texts[n] for n in ("row", "id", *dict(sums))}, kind, False)
-            if owners:
-                yield batch_of({"row": pa.array(np.concatenate(owners)), "gain": pa.array(np.concatenate(gains))}, kind, False)
+            yield batch_of({n: texts[n] for n in ("block", "row", "id", *dict(sums))}, kind, gained)
+            if found:
+                yield batch_of(dict(zip(("block", "owners", "gains"), map(pa.array, zip(*found)))), kind, gained)
+
+    def added(block: pa.Table) -> pa.Table:
+        """The texts of a block with the sums of all gains."""
+        texts, packed = block.filter(block["row"].is_valid()), block.filter(block["gains"].is_valid())
+        rows = texts["row"].to_numpy() - block["block"][0].as_py()
+        gain = np.zeros(1 + int(rows.max(initial=0)))
+        gain[rows] = texts["gain"].to_numpy()
+        for owners, gains in zip(packed["owners"].to_pylist(), packed["gains"].to_pylist(), strict=True):
+            more = np.frombuffer(gains, np.float32)
+            gain[_unsqueezed(owners, np.int64, len(more))] += more
+        return texts.select(["id", "n_tokens", "known", "base"]).append_column("score", pa.array(texts["base"].to_numpy() + gain[rows]))
 
     # a rare word's place and count share one number, as its count has a bound
     numbered = F.shiftleft(F.col("place").cast("long"), COUNT_BITS).bitwiseOR(F.coalesce("n", F.lit(0)))
@@ -376,20 +387,15 @@ def score_texts(
     # numbered where they are scored, as equal rows have equal keys
     texts = rows.withColumn("text", compressed("text")).join(rare, ["key", "check"], "left")
     texts = texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", "rare")
-    result = f"row long, id {id_type}, n_tokens long, known long, base double, gain double"
+    result = f"block long, row long, id {id_type}, n_tokens long, known long, base double, gain double"
     asked = texts.mapInArrow(first_part, f"part int, keys binary, counts binary, weights binary, owners binary, {result}")
     answered = (
         asked.unionByName(model.pairs, allowMissingColumns=True)
         .repartition("part")
         .sortWithinPartitions("part", F.col("counts").isNull())
-        .mapInArrow(looked_up, result)
+        .mapInArrow(looked_up, f"owners binary, gains binary, {result}")
     )
-    totals = answered.groupBy("row").agg(F.first("id", ignorenulls=True).alias("id"), *(F.sum(n).alias(n) for n, _ in sums))
+    totals = answered.groupBy("block").applyInArrow(added, f"id {id_type}, n_tokens long, known long, base double, score double")
     return totals.select(
-        "id",
-        "n_tokens",
-        F.col("known").alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"),
-        (F.col("base") + F.col("gain")).alias("score"),
+        "id", "n_tokens", F.col("known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score"
     )
