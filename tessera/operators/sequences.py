@@ -69,19 +69,20 @@ def running_max_before(
     value_col: str,
     out_col: str,
     bucket: str,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``out_col`` = max of ``value_col`` over all rows with a smaller ``order_col`` (whole table).
+    """Add ``out_col`` = max of ``value_col`` over all rows with a smaller ``order_col`` (of the whole table, or with equal ``keys``).
 
     The column ``bucket`` cuts the global order into slices; the prefix
     maximum over earlier ones comes from a summary of one row per bucket, so
     no task ever holds more than one bucket of rows.
     """
-    inner = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(*keys, bucket).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     rows = df.withColumn("_in_bucket", F.max(value_col).over(inner))
-    totals = df.groupBy(bucket).agg(F.max(value_col).alias("_bucket_max"))
-    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(bucket, F.max("_bucket_max").over(earlier).alias("_earlier"))
-    out = rows.join(totals, [bucket], "left").withColumn(
+    totals = df.groupBy(*keys, bucket).agg(F.max(value_col).alias("_bucket_max"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*keys, bucket, F.max("_bucket_max").over(earlier).alias("_earlier"))
+    out = rows.join(totals, [*keys, bucket], "left").withColumn(
         out_col, F.greatest(F.col("_in_bucket"), F.col("_earlier"))
     )
     return out.drop("_in_bucket", "_earlier")
