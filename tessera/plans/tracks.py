@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import behaviour, encounters, log_quality, positions, tracks
+from tessera.operators import behaviour, encounters, log_quality, ports, positions, tracks
 from tessera.sources.tables import read_table
 
 
@@ -117,3 +117,8 @@ def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
 def vessel_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Vessels grouped into behaviour clusters (moored, slow, cruising, fast) by k-means."""
     return behaviour.vessel_behavior_clusters(_points(spark, folder))
+
+
+def ports_from_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Ports and anchorages: places where at least ten stops lie within a kilometre."""
+    return ports.ports(ports.port_stops(vessel_stops(spark, folder)))
