@@ -59,6 +59,7 @@ SCHEMA = "piece int, start long, length long, ids_crc32 long, sequence_id long,
 def pack_documents(
     docs: DataFrame,
     vocabulary: dict[bytes, int],
+    special: dict[str, int] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     capacity: int = 2048,
@@ -74,10 +75,10 @@ def pack_documents(
     ignored.
     """
     id_type = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    ranks = docs.sparkSession.sparkContext.broadcast((vocabulary, special))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, open_sequences = encoder(ranks.value), OpenSequences(capacity, most_open)
+        encode, open_sequences = encoder(*ranks.value), OpenSequences(capacity, most_open)
         base = TaskContext.get().partitionId() << PARTITION_BITS
         for batch in batches:
             source, rows = [], []

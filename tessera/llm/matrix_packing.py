@@ -71,6 +71,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
 def packed_matrices(
     docs: DataFrame,
     vocabulary: dict[bytes, int],
+    special: dict[str, int] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     capacity: int = 2048,
@@ -89,10 +90,10 @@ def packed_matrices(
     ``block_tokens`` at a time, which bounds its memory.
     """
     id_type = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    ranks = docs.sparkSession.sparkContext.broadcast((vocabulary, special))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = encoder(ranks.value), TaskContext.get().partitionId() << PARTITION_BITS
+        encode, sequence = encoder(*ranks.value), TaskContext.get().partitionId() << PARTITION_BITS
         waiting: list[tuple] = []
 
         def written(id_kind: pa.DataType) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from tessera.llm import (
     token_alignment,
     url_rules,
 )
-from tessera.llm.tokens import read_vocabulary
+from tessera.llm.tokens import read_special_tokens, read_vocabulary
 from tessera.sources.tables import read_table
 
 
@@ -30,6 +30,11 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def vocabulary() -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of ordinary and of special tokens."""
+    return read_vocabulary(vocabulary_path()), read_special_tokens(vocabulary_path())
+
+
 def _share_of_ids(parts: int) -> Column:
     """Which of ``parts`` stable parts of the documents a row belongs to."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
@@ -56,7 +61,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     docs = read_table(spark, folder, "documents")
-    return best_fit.pack_documents(docs, read_vocabulary(vocabulary_path())).withColumnRenamed("id", "doc_id")
+    return best_fit.pack_documents(docs, *vocabulary()).withColumnRenamed("id", "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +93,7 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_matrices(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as rows of 2048 token ids."""
-    return matrix_packing.packed_matrices(read_table(spark, folder, "documents"), read_vocabulary(vocabulary_path()))
+    return matrix_packing.packed_matrices(read_table(spark, folder, "documents"), *vocabulary())
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Exact pairs within a small Hamming distance come from vantage-point trees.  A
 shallow tree fitted on a bounded sample deals the distinct fingerprints to
-shards; a fingerprint also visits each shard whose boundary lies within reach,
-so no pair is lost.  Inside a shard, a second tree prunes by the same triangle
+shards; one that lies outside a boundary, but within reach of it, is also
+dealt to the inner side, where it meets all it could be close to there.  Inside a shard, a second tree prunes by the same triangle
 bounds.  A shard returns links to one member per group, never all its pairs.
 """
 
@@ -23,7 +23,7 @@ from tessera.sources.checkpoints import materialize
 
 HASH_SEED = 42
 BLOCK = 1 << 16
-SHARD_ROWS = 4096
+SHARD_ROWS = 16384
 SAMPLE_ROWS = 1 << 16
 LEAF_ROWS = 64
 PAIRS_HELD = 1 << 21
@@ -72,21 +72,19 @@ def grow(points: np.ndarray, depth: int) -> tuple | None:
     return vantage, radius, grow(points[inner], depth - 1), grow(points[~inner], depth - 1)
 
 
-def deal(tree: tuple | None, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(shard, points, at home)`` for each leaf: its own points and those within ``reach`` of its boundary."""
-    todo = [(tree, 1, np.arange(len(points)), np.ones(len(points), bool))]
+def deal(tree: tuple | None, points: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray]]:
+    """``(shard, points)`` for each leaf; any two points within ``reach`` of each other share a shard."""
+    todo = [(tree, 1, points)]
     while todo:
-        node, shard, rows, home = todo.pop()
-        if not len(rows):
-            continue
-        if node is None:
-            yield shard, points[rows], home
+        node, shard, here = todo.pop()
+        if node is None or not len(here):
+            if len(here):
+                yield shard, here
             continue
         vantage, radius, inner, outer = node
-        distance = np.bitwise_count(points[rows] ^ vantage).astype(np.int64)
-        near, far = distance <= radius + reach, distance > radius - reach
-        todo.append((inner, 2 * shard, rows[near], (home & (distance <= radius))[near]))
-        todo.append((outer, 2 * shard + 1, rows[far], (home & (distance > radius))[far]))
+        distance = np.bitwise_count(here ^ vantage).astype(np.int64)
+        todo.append((inner, 2 * shard, here[distance <= radius + reach]))
+        todo.append((outer, 2 * shard + 1, here[distance > radius]))
 
 
 def _grouped(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,8 +99,8 @@ def _grouped(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return low
 
 
-def near_links(points: np.ndarray, home: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all ``points`` within ``reach`` bits of a point at home, at most one per point."""
+def near_links(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all ``points`` within ``reach`` bits of each other, at most one per point."""
     left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
 
     def contract() -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +108,7 @@ def near_links(points: np.ndarray, home: np.ndarray, reach: int) -> tuple[np.nda
         linked = np.flatnonzero(low != np.arange(len(points)))
         return linked, low[linked]
 
-    todo, held = [(np.flatnonzero(home), np.arange(len(points)))], 0
+    todo, held = [(np.arange(len(points)), np.arange(len(points)))], 0
     while todo:
         homes, visitors = todo.pop()
         if len(homes) > LEAF_ROWS:
@@ -150,19 +148,18 @@ def near_fingerprints(distinct: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             values = batch.column(0).to_numpy().view(np.uint64)
             if len(values):
-                shards, points, home = zip(*deal(tree.value, values, max_bits), strict=True)
+                shards, points = zip(*deal(tree.value, values, max_bits), strict=True)
                 numbers = np.repeat(np.array(shards, np.int64), [len(p) for p in points])
-                columns = numbers, np.concatenate(points).view(np.int64), np.concatenate(home)
-                yield pa.record_batch([pa.array(c) for c in columns], ["shard", "fingerprint", "home"])
+                yield pa.record_batch([pa.array(numbers), pa.array(np.concatenate(points).view(np.int64))], ["shard", "fingerprint"])
 
     def linked(shard: pa.Table) -> pa.Table:
         points = shard["fingerprint"].to_numpy().view(np.uint64)
-        a, b = near_links(points, shard["home"].to_numpy(), max_bits)
+        a, b = near_links(points, max_bits)
         return pa.table({"src": points[a].view(np.int64), "dst": points[b].view(np.int64)})
 
     return (
         distinct.select("fingerprint")
-        .mapInArrow(dealt, "shard long, fingerprint long, home boolean")
+        .mapInArrow(dealt, "shard long, fingerprint long")
         .groupBy("shard")
         .applyInArrow(linked, "src long, dst long")
     )

@@ -29,16 +29,25 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in t): i for t, i in stored["model"]["vocab"].items() if t not in special}
 
 
+def read_special_tokens(path: str) -> dict[str, int]:
+    """Ids of the special tokens of a vocabulary file, by their strings."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 @lru_cache(maxsize=2)
-def byte_level_encoding(ranks: tuple) -> tiktoken.Encoding:
-    """Encoding by a vocabulary given as pairs of bytes and id."""
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens={})
+def byte_level_encoding(ranks: tuple, special: tuple = ()) -> tiktoken.Encoding:
+    """Encoding by a vocabulary given as pairs of bytes and id, and special tokens as pairs of string and id."""
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=dict(ranks), special_tokens=dict(special))
+
 
+def encoder(ranks: dict[bytes, int], special: dict[str, int] | None = None) -> Callable[[str], np.ndarray]:
+    """Function from a text (null counts as empty) to its ids and one closing ``END_ID``, as little-endian uint32.
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """Function from a text (null counts as empty) to its ids and one closing ``END_ID``, as little-endian uint32."""
-    encode = byte_level_encoding(tuple(ranks.items())).encode_ordinary
-    return lambda text: np.array([*encode(text or ""), END_ID], "<u4")
+    The strings of ``special`` tokens get their ids wherever they stand in a text.
+    """
+    encoding = byte_level_encoding(tuple(ranks.items()), tuple((special or {}).items()))
+    return lambda text: np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
 
 
 def pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -78,13 +78,13 @@ def test_vantage_points_lose_no_link():
     near = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= 2)
     expected = simhash._grouped(len(points), near[:, 0], near[:, 1])
     number = {p: k for k, p in enumerate(points.tolist())}
-    a, b, homes = [], [], 0
-    for _, shard, home in simhash.deal(simhash.grow(points[::3], 4), points, 2):
-        homes += home.sum()
-        left, right = simhash.near_links(shard, home, 2)
+    a, b, dealt = [], [], set()
+    for _, shard in simhash.deal(simhash.grow(points[::3], 4), points, 2):
+        dealt |= set(shard.tolist())
+        left, right = simhash.near_links(shard, 2)
         a += [number[p] for p in shard[left].tolist()]
         b += [number[p] for p in shard[right].tolist()]
-    assert homes == len(points)
+    assert dealt == set(points.tolist())
     assert (simhash._grouped(len(points), np.array(a), np.array(b)) == expected).all()
 
 

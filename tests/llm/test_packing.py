@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import best_fit, matrix_packing
-from tessera.llm.tokens import read_vocabulary
+from tessera.llm.tokens import read_special_tokens, read_vocabulary
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="needs the vocabulary files of TOKENIZER_DIR")
@@ -28,7 +28,6 @@ def texts():
 @pytest.fixture(scope="module")
 def ids(texts):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
@@ -38,7 +37,7 @@ def docs(spark, texts):
 
 
 def test_best_fit(docs, ids):
-    rows = best_fit.pack_documents(docs, read_vocabulary(PATH), capacity=CAPACITY, most_open=8).collect()
+    rows = best_fit.pack_documents(docs, read_vocabulary(PATH), read_special_tokens(PATH), capacity=CAPACITY, most_open=8).collect()
     sequences, found = defaultdict(list), defaultdict(list)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -68,7 +67,7 @@ def test_fullest_closes_first():
 
 
 def test_matrices(docs, ids):
-    rows = matrix_packing.packed_matrices(docs, read_vocabulary(PATH), capacity=CAPACITY, block_tokens=2000).collect()
+    rows = matrix_packing.packed_matrices(docs, read_vocabulary(PATH), read_special_tokens(PATH), capacity=CAPACITY, block_tokens=2000).collect()
     found = defaultdict(dict)
     for r in rows:
         assert len(r.ids) == len(r.positions) == CAPACITY and r.cumulative_lengths[-1] == r.n_tokens
