@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import best_fit, decontamination, exact_dedup, language_id, simhash
-from tessera.llm.queries import vocabulary_path
-from tessera.llm.tokens import read_vocabulary
+from tessera.llm.queries import vocabulary
 from tessera.sources.checkpoints import new_folder
 from tessera.sources.tables import read_table
 
@@ -65,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Lay the documents' tokens out in training sequences."""
-    return best_fit.pack_documents(docs, read_vocabulary(vocabulary_path())).withColumnRenamed("id", "doc_id")
+    return best_fit.pack_documents(docs, *vocabulary()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

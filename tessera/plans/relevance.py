@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import classifier, parse, relevance, themes, validation
+from tessera.operators import categories, classifier, parse, relevance, themes, validation
 from tessera.operators.ranking import top_k_per_group
 from tessera.sources.checkpoints import new_folder
 from tessera.sources.tables import read_table
@@ -141,3 +141,13 @@ def document_themes(spark: SparkSession, folder: str) -> DataFrame:
     found = spark.read.parquet(f"{out}/documents")
     themes.theme_terms(found, vectors, _stems(spark, folder)).write.parquet(f"{out}/terms")
     return found
+
+
+def category_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories that a document very likely has too, given those it has."""
+    return categories.category_rules(_topics(spark, folder))
+
+
+def category_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """The joins that nest categories in ever larger groups, the most strongly overlapping first."""
+    return categories.category_hierarchy(category_pair_overlap(spark, folder))

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import behaviour, encounters, log_quality, ports, positions, tracks
+from tessera.operators import behaviour, clocks, encounters, log_quality, periods, ports, positions, tracks
+from tessera.sources.checkpoints import store
 from tessera.sources.tables import read_table
 
 
@@ -122,3 +123,14 @@ def vessel_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def ports_from_stops(spark: SparkSession, folder: str) -> DataFrame:
     """Ports and anchorages: places where at least ten stops lie within a kilometre."""
     return ports.ports(ports.port_stops(vessel_stops(spark, folder)))
+
+
+def station_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the clocks of every two stations are apart, from vessels that both hear."""
+    return clocks.station_clock_offsets(_raw(spark, folder))
+
+
+def vessels_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels seen between any two dates and on both of them, from a stored sketch for each date."""
+    days = store(periods.daily_vessel_sketches(_points(spark, folder, [])), "daily-vessels")
+    return periods.vessels_per_period(days)
