@@ -160,7 +160,7 @@ def _by_planes(values: np.ndarray) -> bytes:
     return pa.compress(rounded.view(np.uint8).reshape(-1, 4)[:, 1:].T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: pa.Buffer, size: int) -> np.ndarray:
+def _from_planes(data: bytes | pa.Buffer, size: int) -> np.ndarray:
     values = np.zeros((size, 4), np.uint8)
     values[:, 1:] = np.frombuffer(pa.decompress(data, 3 * size, codec="zstd"), np.uint8).reshape(3, -1).T
     return values.view(np.float32).ravel()
@@ -252,7 +252,7 @@ def score_texts(
     """
     shared, mass = docs.sparkSession.sparkContext.broadcast(model.common), model.mass
     both = F.col(id_col), F.col(text_col)
-    rows = docs.select(F.xxhash64(*both).alias("key"), F.hash(*both).alias("check"), both[0].alias("id"), both[1].alias("text"))
+    rows = docs.select(F.xxhash64(*both).alias("key"), F.hash(*both).bitwiseAND(0xFFFF).alias("check"), both[0].alias("id"), both[1].alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     odds = pair_weight / (1 - pair_weight)
 
@@ -295,7 +295,7 @@ def score_texts(
     fields = [("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("weights", pa.binary()), ("owners", pa.binary())]
     sums = [("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
 
-    gained = [("owners", pa.binary()), ("gains", pa.binary())]
+    gained = [("owners", pa.binary()), ("gains", pa.binary()), ("texts", pa.int32())]
 
     def batch_of(columns: dict[str, pa.Array], id_kind: pa.DataType, extra: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
         """``columns``, with nulls for the others."""
@@ -357,11 +357,11 @@ def score_texts(
                     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
                     gain = np.log10(1 + np.where(known[at] == keys, counts[at], 0) * weights.astype(np.float64))
                     starts = np.flatnonzero(np.diff(rows, prepend=-1))
-                    found.append((batch["block"][k].as_py(), _squeezed(rows[starts]), np.add.reduceat(gain, starts).astype(np.float32).tobytes()))
+                    found.append((batch["block"][k].as_py(), _squeezed(rows[starts]), _by_planes(np.add.reduceat(gain, starts).astype(np.float32)), len(starts)))
             texts = batch.filter(batch["row"].is_valid())
             yield batch_of({n: texts[n] for n in ("block", "row", "id", *dict(sums))}, kind, gained)
             if found:
-                yield batch_of(dict(zip(("block", "owners", "gains"), map(pa.array, zip(*found)))), kind, gained)
+                yield batch_of(dict(zip(("block", "owners", "gains", "texts"), map(pa.array, zip(*found)))), kind, gained)
 
     def added(block: pa.Table) -> pa.Table:
         """The texts of a block with the sums of all gains."""
@@ -369,9 +369,8 @@ def score_texts(
         rows = texts["row"].to_numpy() - block["block"][0].as_py()
         gain = np.zeros(1 + int(rows.max(initial=0)))
         gain[rows] = texts["gain"].to_numpy()
-        for owners, gains in zip(packed["owners"].to_pylist(), packed["gains"].to_pylist(), strict=True):
-            more = np.frombuffer(gains, np.float32)
-            gain[_unsqueezed(owners, np.int64, len(more))] += more
+        for owners, gains, size in zip(*(packed[n].to_pylist() for n, _ in gained), strict=True):
+            gain[_unsqueezed(owners, np.int64, size)] += _from_planes(gains, size)
         return texts.select(["id", "n_tokens", "known", "base"]).append_column("score", pa.array(texts["base"].to_numpy() + gain[rows]))
 
     # a rare word's place and count share one number, as its count has a bound
@@ -393,7 +392,7 @@ def score_texts(
         asked.unionByName(model.pairs, allowMissingColumns=True)
         .repartition("part")
         .sortWithinPartitions("part", F.col("counts").isNull())
-        .mapInArrow(looked_up, f"owners binary, gains binary, {result}")
+        .mapInArrow(looked_up, f"owners binary, gains binary, texts int, {result}")
     )
     totals = answered.groupBy("block").applyInArrow(added, f"id {id_type}, n_tokens long, known long, base double, score double")
     return totals.select(
