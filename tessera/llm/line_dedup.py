@@ -9,7 +9,8 @@ add up to the maximal repeated runs.
 
 Boilerplate is often one line between texts that vary, so by default a single
 line is a run too.  Blank lines are not: they part paragraphs everywhere, and go
-only together with a neighbour.
+only together with a neighbour.  No passes are needed then, because longer runs
+consist of such short ones.
 """
 
 from __future__ import annotations

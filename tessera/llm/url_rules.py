@@ -92,6 +92,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     )
     found = judged.join(best, ["host", "path"], "left")
     return found.select(
-        *[c for c in judged.columns if c not in ("host", "path")],
-        "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        *[judged[c] for c in judged.columns if c not in ("host", "path")],
+        "host", "path", best["best"]["rule"].alias("rule"), F.coalesce(best["best"]["verdict"], F.lit(default)).alias("verdict"),
     )

@@ -123,3 +123,10 @@ def test_url_rules_against_brute_force(spark):
         assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, verdict), url
     assert {r.verdict for r in url_rules.judge_urls(pages, table.limit(0)).collect()} == {"allow"}
     assert url_rules.judge_urls(pages.limit(0), table).count() == 0
+
+
+def test_pages_with_a_column_named_like_an_inner_one(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x", "kept"), (2, None, None)], "page_id long, url string, best string")
+    rules = spark.createDataFrame([("org", "/", "block")], "host string, path string, verdict string")
+    got = {r.page_id: (r.best, r.rule, r.verdict) for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {1: ("kept", "org/", "block"), 2: (None, None, "allow")}
