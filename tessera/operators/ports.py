@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import EARTH_RADIUS_KM, haversine_km
+from tessera.functions.time import MICROS_PER_DAY
 from tessera.operators.components import connected_components
 from tessera.sources.checkpoints import materialize
 
@@ -103,3 +104,34 @@ def ports(members: DataFrame) -> DataFrame:
         F.countDistinct("mmsi").alias("n_vessels"),
         F.min("stop_start").alias("first_stop"),
     )
+
+
+def port_calls(members: DataFrame, points: DataFrame, max_km: float = 5.0) -> DataFrame:
+    """``(mmsi, arrival, departure, port_no, n_stops, previous_port_no)`` for every call of a vessel at a port.
+
+    ``members`` are the stops of :func:`port_stops`, ``points`` the vessels'
+    track points.  Neighbouring stops at one port are one call, unless the
+    vessel was more than ``max_km`` away from the earlier one in between.
+    Points meet such gaps day by day.
+    """
+    track = Window.partitionBy("mmsi").orderBy("stop_start")
+    before = F.lag(F.struct("port_no", "latitude", "longitude", F.unix_micros("stop_end").alias("end"))).over(track)
+    stops = materialize(members.select("mmsi", "stop_start", "stop_end", "port_no", before.alias("_before")))
+    same = F.col("_before.port_no").eqNullSafe(F.col("port_no"))
+    gaps = stops.where(same).select("mmsi", "stop_start", "_before", F.unix_micros("stop_start").alias("_until"))
+    days = F.sequence(*[F.floor(F.col(c) / MICROS_PER_DAY).cast("long") for c in ("_before.end", "_until")])
+    away = haversine_km(F.col("_before.latitude"), F.col("_before.longitude"), F.col("latitude"), F.col("longitude")) > max_km
+    left = (
+        gaps.withColumn("_day", F.explode(days))
+        .join(points.select("mmsi", "_day", "_t", "latitude", "longitude"), ["mmsi", "_day"])
+        .where((F.col("_t") > F.col("_before.end")) & (F.col("_t") < F.col("_until")) & away)
+        .select("mmsi", "stop_start", F.lit(True).alias("_left"))
+        .distinct()
+    )
+    begins = (~same | F.coalesce("_left", F.lit(False))).cast("int")
+    numbered = stops.join(left, ["mmsi", "stop_start"], "left").withColumn("_call", F.sum(begins).over(track))
+    calls = numbered.groupBy("mmsi", "_call", "port_no").agg(
+        F.min("stop_start").alias("arrival"), F.max("stop_end").alias("departure"), F.count(F.lit(1)).alias("n_stops")
+    )
+    previous = F.lag("port_no").over(Window.partitionBy("mmsi").orderBy("_call"))
+    return calls.select("mmsi", "arrival", "departure", "port_no", "n_stops", previous.alias("previous_port_no"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import behaviour, clocks, encounters, log_quality, periods, ports, positions, tracks
-from tessera.sources.checkpoints import store
+from tessera.sources.checkpoints import new_folder, store
 from tessera.sources.tables import read_table
 
 
@@ -134,3 +134,16 @@ def vessels_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
     """Vessels seen between any two dates and on both of them, from a stored sketch for each date."""
     days = store(periods.daily_vessel_sketches(_points(spark, folder, [])), "daily-vessels")
     return periods.vessels_per_period(days)
+
+
+def port_call_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vessel's calls at ports, with the port it came from.
+
+    The result is read from ``calls`` in a new folder of the shared folder;
+    ``ports`` beside it holds a row for each port.
+    """
+    out = new_folder(spark, "port-calls")
+    members = ports.port_stops(vessel_stops(spark, folder))
+    ports.ports(members).write.parquet(f"{out}/ports")
+    ports.port_calls(members, _points(spark, folder, ["latitude", "longitude"])).write.parquet(f"{out}/calls")
+    return spark.read.parquet(f"{out}/calls")

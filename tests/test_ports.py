@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from tessera.operators.ports import port_stops, ports
+from tessera.operators import tracks
+from tessera.operators.ports import port_calls, port_stops, ports
 from tessera.plans.tracks import ports_from_stops, vessel_stops
 from tests.compare import assert_same_rows
 from tests.conftest import tables
@@ -68,3 +69,33 @@ def test_made_up_stops(spark):
 def test_stored_log(spark, folder):
     stops = [tuple(r) for r in vessel_stops(spark, tables(folder)).collect()]
     assert_same_rows([tuple(r) for r in ports_from_stops(spark, tables(folder)).collect()], slow_ports(stops))
+
+
+def test_calls_of_made_up_voyages(spark):
+    rng = random.Random(11)
+    places, points, minute = [(60.0, 5.0), (60.2, 5.0), (61.0, 6.0), (70.0, 0.0)], [], 60 * 10**6
+    for vessel in range(9):
+        t, at = rng.randrange(1000), places[0]
+        for _ in range(14):
+            for _ in range(5):  # a stop, then a trip to another port, a short hop or a loop far out
+                points.append((f"{vessel:09d}", t * minute, *at, 0.0))
+                t += 5
+            goal = rng.choice([at, at, *places[: 3 if vessel else 4]])
+            for far in (0, rng.choice([0, 0.02, 0.06, 3]), 0):
+                points.append((f"{vessel:09d}", t * minute, at[0] + far, at[1], 9.0))
+                t += rng.choice([5, 25, 3000])
+            at = goal
+    table = spark.createDataFrame([(v, t, t // (1440 * minute), lat, lon, sog) for v, t, lat, lon, sog in points], "mmsi string, _t long, _day long, latitude double, longitude double, sog double")
+    members = port_stops(tracks.vessel_stops(table))
+    stops = sorted((r.mmsi, r.stop_start, r.stop_end, r.port_no, r.latitude, r.longitude) for r in members.collect())
+    calls = []
+    for k, (vessel, start, end, port, *_) in enumerate(stops):
+        last = stops[k - 1] if k and stops[k - 1][0] == vessel else None
+        if last and last[3] == port:
+            low, high = ((x - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for x in (last[2], start))
+            if not any(v == vessel and low < t < high and km(last[4:], (lat, lon)) > 5 for v, t, lat, lon, _ in points):
+                calls[-1][2], calls[-1][4] = end, calls[-1][4] + 1
+                continue
+        calls.append([vessel, start, end, port, 1, last and last[3]])
+    assert_same_rows([tuple(r) for r in port_calls(members, table).collect()], [tuple(c) for c in calls])
+    assert len({c[3] for c in calls}) == 3 and len(calls) < len(stops) and any(c[3] == c[5] for c in calls)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 import pytest
 
-from tessera.sources.positions import POSITION_COLUMNS
 from tessera.streaming.silence import read_alarms, vessel_silence_alarms
-
-START = dt.datetime(2020, 1, 1)
+from tests.logs import START, write_log
 
 
 def made_up_log():
@@ -43,13 +40,8 @@ def simulated(rows):
 @pytest.mark.parametrize("cuts", [[], [450], [1, 100, 101, 700]])
 def test_alarms_equal_simulation(spark, tmp_path, cuts):
     rows = made_up_log()
-    (tmp_path / "log").mkdir()
     for k, (low, high) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
-        lines = [",".join(POSITION_COLUMNS)]
-        for seq, vessel, t in rows[low:high]:
-            values = {"seq": str(seq), "mmsi": vessel, "timestamp": "" if t is None else f"{START + dt.timedelta(seconds=t):%Y-%m-%d %H:%M:%S}"}
-            lines.append(",".join(values.get(c, "") for c in POSITION_COLUMNS))
-        (tmp_path / "log" / f"{k}.csv").write_text("\n".join(lines) + "\n")
+        write_log(tmp_path / "log" / f"{k}.csv", [{"seq": seq, "mmsi": vessel, "time": t} for seq, vessel, t in rows[low:high]])
         vessel_silence_alarms(spark, str(tmp_path / "log"), str(tmp_path / "checkpoint"), str(tmp_path / "output"))
     got = [(r.mmsi, int((r.last_seen - START).total_seconds()), r.raised_seq) for r in read_alarms(spark, str(tmp_path / "output")).collect()]
     expected = simulated(rows)
