@@ -46,8 +46,16 @@ def encoder(ranks: dict[bytes, int], special: dict[str, int] | None = None) -> C
 
     The strings of ``special`` tokens get their ids wherever they stand in a text.
     """
-    encoding = byte_level_encoding(tuple(ranks.items()), tuple((special or {}).items()))
-    return lambda text: np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
+    names = tuple((special or {}).items())
+    encoding = byte_level_encoding(tuple(ranks.items()), names)
+
+    def encode(text: str) -> np.ndarray:
+        text = text or ""
+        # looking for special tokens is slow, and few texts hold any
+        ids = encoding.encode(text, allowed_special="all") if any(name in text for name, _ in names) else encoding.encode_ordinary(text)
+        return np.array([*ids, END_ID], "<u4")
+
+    return encode
 
 
 def pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
