@@ -88,6 +88,21 @@ def test_vantage_points_lose_no_link():
     assert (simhash._grouped(len(points), np.array(a), np.array(b)) == expected).all()
 
 
+def largest_copied_block(rows, doc, size):
+    """The largest of ``size``, twice ``size`` ... lines that ``doc`` has from an earlier place in one piece."""
+    largest = 0
+    while True:
+        seen, found = set(), False
+        for i, text in rows:
+            lines = (text or "").split("\n")
+            for k in range(len(lines) - size + 1):
+                found |= i == doc and tuple(lines[k : k + size]) in seen
+                seen.add(tuple(lines[k : k + size]))
+        if not found:
+            return largest
+        largest, size = size, 2 * size
+
+
 def test_repeated_lines(spark):
     rng = random.Random(8)
     rows = [(i, "\n".join(rng.choice("abcdefgh") for _ in range(rng.randrange(1, 9)))) for i in range(60)]
@@ -105,11 +120,22 @@ def test_repeated_lines(spark):
             expected[i] = len(lines), len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)
         got = line_dedup.drop_repeated_lines(frame(spark, rows), min_lines=size).collect()
         assert {r.id: (r.n_lines, r.n_removed, r.text) for r in got} == expected
+        for r in got:
+            assert r.copied_block == largest_copied_block(rows, r.id, size)
     repeated = line_dedup.drop_repeated_lines(frame(spark, [(1, "a\nb"), (1, "a\nb"), (None, "a\nb")])).collect()
     assert sorted(r.n_removed for r in repeated) == [0, 2, 2]
+    assert sorted(r.copied_block for r in repeated) == [0, 2, 2]
     assert line_dedup.drop_repeated_lines(frame(spark, [])).count() == 0
 
 
+def test_long_copied_blocks(spark):
+    """Made-up documents that share 100 lines in one piece, or only lines here and there."""
+    block = [f"line {k}" for k in range(100)]
+    rows = [(1, "\n".join(block)), (2, "\n".join(["own", *block, "end"])), (3, "\n".join(x for line in block for x in (line, f"new {line}")))]
+    got = {r.id: (r.n_removed, r.text, r.copied_block) for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: (0, rows[0][1], 0), 2: (100, "own\nend", 64), 3: (100, "\n".join(f"new {line}" for line in block), 1)}
+
+
 def test_single_repeated_lines(spark):
     rng = random.Random(5)
     rows = [(1, "Share this page"), (2, "one\nShare this page\ntwo"), (3, "Share this page"), (4, "a\n\nb"), (5, "c\n\nd"), (6, "e\n\nb"), (7, ""), (8, " ")]
