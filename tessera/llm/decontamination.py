@@ -29,30 +29,43 @@ def words_of(text: bytes) -> list[bytes]:
     return text.lower().translate(BARE).split()
 
 
-def tiles(item: np.ndarray, doc: np.ndarray, starts: list[tuple[int, int]], shortest: int) -> list[tuple[int, int, int]]:
+def common_length(item: np.ndarray, doc: np.ndarray) -> int:
+    """How many words both begin with."""
+    done, step = 0, 16
+    while True:
+        n = min(step, len(item) - done, len(doc) - done)
+        differs = item[done : done + n] != doc[done : done + n]
+        if n == 0 or differs.any():
+            return done + int(differs.argmax() if n else 0)
+        done, step = done + n, 4 * step
+
+
+def tiles(item: np.ndarray, doc: np.ndarray, starts: list[tuple[int, int]], shortest: int, least: float = 0) -> list[tuple[int, int, int]]:
     """Greedy tiling: longest non-overlapping common runs ``(item start, doc start, length)``.
 
-    ``starts`` are the places where runs of ``shortest`` words agree by hash;
-    each is checked word by word as the run is extended.
+    ``starts`` are places where runs of at least ``shortest`` words begin to agree by
+    hash; each is checked word by word as the run is extended.  Nothing is marked if all
+    runs together cover fewer than ``least`` words of the item.
     """
-    runs, seen = [], set()
-    for i, j in sorted(starts):
-        if (i, j) in seen:
-            continue
-        n = 0
-        while i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n]:
-            seen.add((i + n, j + n))
-            n += 1
+    runs, edges = [], np.zeros(len(item) + 1, np.int64)
+    for i, j in starts:
+        n = common_length(item[i:], doc[j:])
         if n >= shortest:
             runs.append((-n, i, j))
+            edges[i] += 1
+            edges[i + n] -= 1
+    if np.count_nonzero(np.cumsum(edges)) < least:
+        return []
     heapq.heapify(runs)
     item_free, doc_free, found = np.ones(len(item), bool), np.ones(len(doc), bool), []
-    while runs:
+    unmarked = len(item)
+    while runs and unmarked >= shortest:
         n, i, j = heapq.heappop(runs)
         free = item_free[i : i - n] & doc_free[j : j - n]
         if free.all():
             item_free[i : i - n] = doc_free[j : j - n] = False
             found.append((i, j, -n))
+            unmarked += n
             continue
         edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
@@ -71,10 +84,12 @@ class BenchmarkIndex:
             np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of((text or "").encode())], np.int64)
             for _, text in items
         ]
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        # places of a run by the word before it: where that word agrees too, the common run began earlier
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for k, item in enumerate(self.items):
+            before = [-1, *item.tolist()]
             for i, h in enumerate(run_hashes(item, shortest).tolist()):
-                self.places[h].append((k, i))
+                self.places.setdefault(h, {}).setdefault(before[i], []).append((k, i))
         self.hashes = np.array(sorted(self.places), np.uint64)
 
     def search(self, text: bytes, min_coverage: float) -> Iterator[tuple[object, float]]:
@@ -88,12 +103,14 @@ class BenchmarkIndex:
         nearest = np.minimum(np.searchsorted(self.hashes, hashes[candidates]), len(self.hashes) - 1)
         starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for j in candidates[self.hashes[nearest] == hashes[candidates]].tolist():
-            for k, i in self.places[int(hashes[j])]:
-                starts[k].append((i, j))
+            before = doc[j - 1] if j else None
+            for word, places in self.places[int(hashes[j])].items():
+                if word != before:
+                    for k, i in places:
+                        starts[k].append((i, j))
         for k, pairs in sorted(starts.items()):
-            if len(np.unique([i for i, _ in pairs])) * self.shortest < min_coverage * len(self.items[k]):
-                continue
-            covered = sum(n for _, _, n in tiles(self.items[k], doc, pairs, self.shortest)) / len(self.items[k])
+            item = self.items[k]
+            covered = sum(n for _, _, n in tiles(item, doc, pairs, self.shortest, min_coverage * len(item))) / len(item)
             if covered >= min_coverage:
                 yield self.ids[k], covered
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -104,6 +105,43 @@ def test_tiles_do_not_overlap():
     assert decontamination.tiles(item, doc, starts, 2) == [(0, 6, 5), (5, 2, 3)]
 
 
+def covered_by_tiles(item, doc, shortest):
+    """Share of ``item`` that greedy tiling covers, by looking at all pairs of places for each tile."""
+    item, doc, covered = list(item), list(doc), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while i + n < len(item) and j + n < len(doc) and item[i + n] is not None and item[i + n] == doc[j + n]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        n, i, j = best
+        if -n < shortest:
+            return covered / len(item)
+        covered -= n
+        item[i : i - n], doc[j : j - n] = [None] * -n, [0] * -n
+
+
+def test_benchmark_items_against_brute_force(spark):
+    rng = random.Random(3)
+    items = [(k, [rng.choice("abc"[: 1 + k % 3]) for _ in range(rng.randrange(5, 20))]) for k in range(12)]
+    docs = [(k, [rng.choice("abcd"[: 1 + k % 4]) for _ in range(rng.randrange(0, 40))]) for k in range(40)]
+    expected = {(d, k): c for d, doc in docs for k, item in items if (c := covered_by_tiles(item, doc, 3)) >= 0.7}
+    frames = [spark.createDataFrame([(k, " ".join(words)) for k, words in rows], f"{name} long, text string") for rows, name in [(docs, "doc_id"), (items, "item_id")]]
+    hits = decontamination.contaminated(*frames, shortest=3, min_coverage=0.7).collect()
+    assert {(h.id, h.item_id): h.coverage for h in hits} == expected
+    assert 50 < len(expected) < 400
+
+
+def test_repeated_words_take_no_long_time():
+    index = decontamination.BenchmarkIndex([(1, "a " * 800), (2, "a b " * 400 + "c d e f g"), (3, "x " * 900)], 5)
+    start = time.monotonic()
+    assert [k for k, _ in index.search(b"a " * 100_000, 0.8)] == [1]
+    assert [k for k, _ in index.search(b"a b " * 50_000, 0.8)] == [2]
+    assert time.monotonic() - start < 30
+
+
 def test_url_rules_against_brute_force(spark):
     rng = random.Random(9)
     labels, parts = ["a", "b", "com", "a-b", ""], ["", "x", "x/y", "x/yz", "é"]
