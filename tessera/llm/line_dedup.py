@@ -103,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     blocks = reduce(DataFrame.union, copies).groupBy("row").agg(F.max("size").alias("copied_block"))
 
     same = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    joined = rows.withColumns({"same": same, "lines": F.split("text", "\n")}).join(spans.join(blocks, "row"), "row", "left")
+    joined = rows.withColumn("same", same).join(spans.join(blocks, "row"), "row", "left").withColumn("lines", F.split("text", "\n"))
     n_lines = F.size("lines")
     is_run = n_lines >= min_lines if min_lines else (n_lines > 1) | F.col("text").rlike(r"(?U)\S")
     again = (F.col("same") > 1) & is_run  # the whole text stands in an equal row
