@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import behaviour, clocks, encounters, log_quality, periods, ports, positions, tracks
+from tessera.operators import behaviour, clocks, encounters, log_quality, periods, ports, positions, statuses, tracks
 from tessera.sources.checkpoints import new_folder, store
 from tessera.sources.tables import read_table
 
@@ -136,6 +136,11 @@ def vessels_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
     return periods.vessels_per_period(days)
 
 
+def corrected_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every track point with its vessel's most plausible status, given that real changes are rare."""
+    return statuses.corrected_statuses(_points(spark, folder, ["status"]))
+
+
 def port_call_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every vessel's calls at ports, with the port it came from.
 
