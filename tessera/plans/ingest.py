@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.time import micros_to_date, micros_to_timestamp
+from tessera.operators.sequences import bucket_of
 from tessera.operators.tracks import typed_reports, valid_mmsi
 from tessera.sources.files import path_exists
 from tessera.sources.positions import POSITION_SCHEMA, read_positions_csv
@@ -42,17 +43,18 @@ TYPED_SCHEMA = (
     "seq long, event_time timestamp, date date, station long, mmsi string, latitude double, longitude double, "
     "sog double, cog double, heading double, status string"
 )
+SEQ_SLICE = 1 << 17
 _MANIFEST_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("batch", T.StringType())])
 
 
 def typed_positions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct log records into ``(typed, quarantine)``.
+    """Split log records into ``(typed, quarantine)``, repeats included.
 
     Typed rows carry the columns of :data:`TYPED_COLUMNS`; latitude and
     longitude are null when unreadable or out of range.  Quarantine rows are
     ``(seq, reason)``.
     """
-    typed = typed_reports(raw.dropDuplicates(["seq"]))
+    typed = typed_reports(raw)
     reason = F.when(F.col("_t").isNull(), F.lit("bad_time")).when(~valid_mmsi(F.col("mmsi")), F.lit("bad_mmsi"))
     flagged = typed.withColumn("_reason", reason)
     good = flagged.where(F.col("_reason").isNull()).select(
@@ -81,27 +83,30 @@ def ingest_batch(
     """Ingest ``files`` as batch ``batch`` (rerunnable: replaces the batch's own partitions)."""
     raw = read_positions_csv(spark, files, schema=POSITION_SCHEMA)
     good, bad = typed_positions(raw)
-    good = good.withColumn("batch", F.lit(batch))
+    records = good.select("seq", F.struct(F.lit(False).alias("stored"), *good.columns).alias("record"))
     if path_exists(spark, table_path):
         # Only dates this batch touches can hold its seqs: the semi-join on the
         # partition column lets dynamic partition pruning skip all other dates.
         dates = good.select("date").distinct()
         stored = (
-            spark.read.schema(good.schema).parquet(table_path)
+            spark.read.schema(good.withColumn("batch", F.lit(batch)).schema).parquet(table_path)
             .where(F.col("batch") != batch)
             .select("date", "seq")
             .join(dates, "date", "left_semi")
         )
-        good = good.join(stored, ["date", "seq"], "left_anti")
+        nothing = [F.lit(None).cast(kind).alias(c) for c, kind in good.dtypes]
+        records = records.unionByName(stored.select("seq", F.struct(F.lit(True).alias("stored"), *nothing).alias("record")))
+    # One shuffle finds repeats and lays out the table: neighbours in the log share a file, and a stored seq outdoes its copies.
+    sliced = records.withColumn("_slice", bucket_of("seq", SEQ_SLICE)).repartition("_slice")
+    distinct = sliced.groupBy("_slice", "seq").agg(F.max("record").alias("record")).where("NOT record.stored")
     (
-        # large dates get several files, small ones share a task
-        good.hint("rebalance", F.col("date"))
+        distinct.select(*[F.col("record")[c].alias(c) for c in good.columns], F.lit(batch).alias("batch"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "batch")
         .parquet(table_path)
     )
-    bad = bad.withColumn("batch", F.lit(batch))
+    bad = bad.dropDuplicates(["seq"]).withColumn("batch", F.lit(batch))
     if path_exists(spark, quarantine_path):
         held = spark.read.schema(bad.schema).parquet(quarantine_path).where(F.col("batch") != batch)
         bad = bad.join(held.select("seq"), "seq", "left_anti")

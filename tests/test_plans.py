@@ -10,6 +10,8 @@ import re
 import pytest
 
 from tessera.plans import approx, relevance, tracks, traffic
+from tessera.plans.ingest import typed_positions
+from tessera.sources.tables import read_table
 from tests.conftest import tables
 
 MODULES = [relevance, traffic, tracks, approx]
@@ -101,3 +103,12 @@ def test_five_questions_scan_the_log_once(spark):
     tree = text.split("\n\n")[0]
     assert tree.count("Scan parquet") == 1
     assert tree.count("Exchange") == 1
+
+
+def exchanges(df) -> int:
+    return len(re.findall(r"^\(\d+\) Exchange", plan_text(df), re.MULTILINE))
+
+
+def test_log_records_are_typed_and_checked_without_a_shuffle(spark):
+    for part in typed_positions(read_table(spark, tables("sf0.001"), "vessel_positions")):
+        assert exchanges(part) == 0
