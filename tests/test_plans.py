@@ -109,6 +109,10 @@ def exchanges(df) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan_text(df), re.MULTILINE))
 
 
+def test_reports_are_shuffled_once_to_collapse_copies(spark):
+    assert exchanges(tracks.deduplicate_positions(spark, tables("sf0.001"))) == 1
+
+
 def test_log_records_are_typed_and_checked_without_a_shuffle(spark):
     for part in typed_positions(read_table(spark, tables("sf0.001"), "vessel_positions")):
         assert exchanges(part) == 0
