@@ -8,7 +8,7 @@ again at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.metrics import jaccard, union_size
@@ -16,6 +16,8 @@ from tessera.operators.approx import minhash_signatures
 from tessera.operators.ranking import top_k_per_group
 from tessera.sources.checkpoints import store
 
+PART_DOCUMENTS = 1 << 18
+
 
 def _document_sets(entries: DataFrame) -> DataFrame:
     """``(term_id, set_id, n)``: ``set_id`` is the smallest of the terms with the same ``n`` documents."""
@@ -25,6 +27,31 @@ def _document_sets(entries: DataFrame) -> DataFrame:
     return terms.join(terms.groupBy(same).agg(F.min("term_id").alias("set_id")), same).select("term_id", "set_id", "n")
 
 
+def _shared_documents(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(set_id, other_id, n_both)``: how many documents both sets of a pair have.
+
+    Documents get numbers inside parts of about ``PART_DOCUMENTS``.  A pair takes the
+    list of its smaller set to the larger one, part by part, as frequent terms
+    in many pairs would otherwise be sent along once for each document.
+    """
+    ids = documents.select("doc_id").distinct()
+    parts = 1 + ids.count() // PART_DOCUMENTS
+    numbered = ids.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+    numbered = numbered.withColumn("no", F.row_number().over(Window.partitionBy("part").orderBy("doc_id")))
+    lists = documents.join(numbered, "doc_id").groupBy("set_id", "part").agg(F.sort_array(F.collect_list("no")).alias("docs"))
+    lists = store(lists, "document-lists")
+
+    sizes = sets.select(F.col("set_id").alias("other_id"), F.col("n").alias("n_other"))
+    larger_last = F.when(F.col("n") <= F.col("n_other"), F.struct("set_id", "other_id")).otherwise(
+        F.struct(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"))
+    )
+    ordered = pairs.join(sets, "set_id").join(sizes, "other_id").select(larger_last.alias("pair")).select("pair.*")
+    others = lists.select(F.col("set_id").alias("other_id"), "part", F.col("docs").alias("other_docs"))
+    shared = ordered.join(lists, "set_id").join(others, ["other_id", "part"])
+    counted = shared.select("set_id", "other_id", F.size(F.array_intersect("docs", "other_docs")).cast("long").alias("n"))
+    return counted.groupBy("set_id", "other_id").agg(F.sum("n").alias("n_both")).where("n_both > 0")
+
+
 def approx_term_neighbours(doc_terms: DataFrame, k: int = 5, n_hashes: int = 64, least_agreeing: int = 6) -> DataFrame:
     """``(term_id, rank, other_term_id, n_both, jaccard)``: up to ``k`` terms with the most similar document sets.
 
@@ -43,12 +70,7 @@ def approx_term_neighbours(doc_terms: DataFrame, k: int = 5, n_hashes: int = 64,
     others = places.withColumnRenamed("set_id", "other_id")
     agreeing = places.join(others, ["hash_no", "min_hash"]).where("set_id < other_id").groupBy("set_id", "other_id").count()
     candidates = agreeing.where(F.col("count") >= least_agreeing).select("set_id", "other_id")
-    both = (
-        candidates.join(documents, "set_id")
-        .join(documents.withColumnRenamed("set_id", "other_id"), ["doc_id", "other_id"])
-        .groupBy("set_id", "other_id")
-        .agg(F.count(F.lit(1)).alias("n_both"))
-    )
+    both = _shared_documents(candidates, documents, sets)
     both = store(both, "shared-documents")
     links = both.unionByName(both.select(F.col("other_id").alias("set_id"), F.col("set_id").alias("other_id"), "n_both"))
     links = links.unionByName(sets.select("set_id", F.col("set_id").alias("other_id"), F.col("n").alias("n_both")))

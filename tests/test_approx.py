@@ -131,3 +131,14 @@ def test_term_neighbours_are_exact_and_rarely_missing(spark, source):
     found = {(a, b) for a, ranked in got.items() for _, _, b in ranked.values()}
     assert len(wanted) > 100
     assert sum(pair in found for pair in wanted) >= 0.95 * len(wanted)
+
+
+def test_shared_documents_are_counted_over_all_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_DOCUMENTS", 7)
+    docs = {f"t{k}": {d for d in range(60) if d % k == 0} for k in (1, 2, 3, 5, 59)}
+    documents = spark.createDataFrame([(str(d), t) for t, own in docs.items() for d in own], "doc_id string, set_id string")
+    sets = spark.createDataFrame([(t, len(own)) for t, own in docs.items()], "set_id string, n long")
+    pairs = [(a, b) for a in docs for b in docs if a < b]
+    got = neighbours._shared_documents(spark.createDataFrame(pairs, "set_id string, other_id string"), documents, sets).collect()
+    assert {(*sorted((r.set_id, r.other_id)), r.n_both) for r in got} == {(a, b, len(docs[a] & docs[b])) for a, b in pairs}
+    assert all(len(docs[r.set_id]) <= len(docs[r.other_id]) for r in got)
