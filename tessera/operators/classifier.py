@@ -23,17 +23,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.checkpoints import materialize
+from tessera.sources.checkpoints import store
 
 ALPHA = 0.01
+BLOCK_DOCUMENTS = 4096
 
 
 def first_vectors(doc_terms: DataFrame) -> DataFrame:
     """``(doc_id, term_id, w)`` from the first vector line of each document (by file, then line)."""
     line_key = F.struct("file", "line_no")
-    first = doc_terms.groupBy("doc_id").agg(F.min(line_key).alias("_first"))
     return (
-        doc_terms.join(first, "doc_id")
+        doc_terms.withColumn("_first", F.min(line_key).over(Window.partitionBy("doc_id")))
         .where(line_key == F.col("_first"))
         .groupBy("doc_id", "term_id")
         .agg(F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("w"))
@@ -46,77 +46,90 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.nullif(n, F.lit("")).try_cast("decimal(38,0)") % 5 == 0, F.lit(False))
 
 
-def train_naive_bayes(features: DataFrame, labels: DataFrame, alpha: float = ALPHA) -> dict[str, DataFrame]:
-    """Model tables from training ``features (doc_id, term_id, w)`` and ``labels (doc_id, category)``."""
-    term_cat = (
-        features.join(labels, "doc_id")
+def labelled_documents(doc_terms: DataFrame, doc_categories: DataFrame) -> DataFrame:
+    """``(doc_id, terms, categories)``: one row per document with both, ``terms`` being an array of ``(term_id, w)``."""
+    terms = first_vectors(doc_terms).groupBy("doc_id").agg(F.collect_list(F.struct("term_id", "w")).alias("terms"))
+    return terms.join(doc_categories.groupBy("doc_id").agg(F.collect_set("category").alias("categories")), "doc_id")
+
+
+def train_naive_bayes(documents: DataFrame, alpha: float = ALPHA) -> dict:
+    """Model tables from training documents ``(doc_id, terms, categories)``.
+
+    ``terms`` holds for every term what one unit of its weight adds to the
+    log-odds of each category it was seen with, and under the null category
+    what it adds to those of all categories.
+    """
+    with_all = F.concat("categories", F.array(F.lit(None).cast("string")))
+    sums = store(
+        documents.select(F.explode(with_all).alias("category"), "terms")
+        .select("category", F.inline("terms"))
         .groupBy("term_id", "category")
-        .agg(F.sum("w").alias("n_tc"))
+        .agg(F.sum("w").alias("n_tc")),
+        "term-sums",
     )
-    terms = features.groupBy("term_id").agg(F.sum("w").alias("n_t"))
-    docs_per_cat = labels.groupBy("category").agg(F.countDistinct("doc_id").alias("d_c"))
-    weight_per_cat = term_cat.groupBy("category").agg(F.sum("n_tc").alias("n_c"))
-    n_docs = labels.select("doc_id").distinct().select(F.count(F.lit(1))).scalar()
-    n_total = features.select(F.sum("w")).scalar()
-    vocab = features.select("term_id").distinct().select(F.count(F.lit(1))).scalar()
+    n_docs, n_labels = documents.agg(F.count(F.lit(1)), F.sum(F.size("categories"))).first()
+    vocab, n_total = sums.where("category IS NULL").agg(F.count(F.lit(1)), F.coalesce(F.sum("n_tc"), F.lit(0.0))).first()
     a = F.lit(alpha)
     av = a * vocab
+    docs_per_cat = documents.select(F.explode("categories").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("d_c"))
+    weight_per_cat = sums.where("category IS NOT NULL").groupBy("category").agg(F.sum("n_tc").alias("n_c"))
     cats = docs_per_cat.join(weight_per_cat, "category").select(
         "category",
         (F.log(F.col("d_c")) - F.log(n_docs - F.col("d_c") + F.lit(1e-9))).alias("prior"),
         (F.log(n_total - F.col("n_c") + av) - F.log(F.col("n_c") + av)).alias("k_c"),
-        "n_c",
     )
-    shared = term_cat.join(terms, "term_id").join(cats.select("category", "n_c"), "category").select(
-        "term_id",
-        "category",
-        (
-            F.log(F.col("n_tc") + a)
-            - F.log(F.greatest(F.col("n_t") - F.col("n_tc"), F.lit(0.0)) + a)
-            - (F.log(a) - F.log(F.col("n_t") + a))
-        ).alias("delta"),
+    unseen = F.log(a) - F.log(F.col("n_t") + a)
+
+    def delta(seen: Column) -> Column:
+        own = F.log(seen["n_tc"] + a) - F.log(F.greatest(F.col("n_t") - seen["n_tc"], F.lit(0.0)) + a) - unseen
+        return F.struct(seen["category"].alias("category"), F.when(seen["category"].isNull(), unseen).otherwise(own).alias("delta"))
+
+    terms = sums.groupBy("term_id").agg(
+        F.max(F.when(F.col("category").isNull(), F.col("n_tc"))).alias("n_t"), F.collect_list(F.struct("category", "n_tc")).alias("_seen")
     )
-    n_labels, n_labelled = labels.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
-    labels_per_doc = n_labels / max(n_labelled, 1)
     return {
-        "terms": terms,
-        "categories": cats.drop("n_c"),
-        "shared": shared,
-        "alpha": alpha,
-        "labels_per_doc": max(1, round(labels_per_doc)),
+        "terms": terms.select("term_id", F.transform("_seen", delta).alias("deltas")),
+        "categories": store(cats, "category-weights"),
+        "labels_per_doc": max(1, round((n_labels or 0) / max(n_docs, 1))),
     }
 
 
-def predict(model: dict, features: DataFrame) -> DataFrame:
-    """``(doc_id, category, score)`` for predicted categories of documents ``(doc_id, term_id, w)``."""
-    a = F.lit(model["alpha"])
-    per_doc = (
-        features.join(model["terms"], "term_id", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("w").alias("w_d"),
-            F.sum(F.col("w") * (F.log(a) - F.log(F.coalesce(F.col("n_t"), F.lit(0.0)) + a))).alias("h_d"),
-        )
+def predict(model: dict, documents: DataFrame) -> DataFrame:
+    """``(doc_id, category, score)`` for predicted categories of documents ``(doc_id, terms)``.
+
+    Documents are dealt into blocks, and each block gets the model rows of its
+    terms once.  All scores of a document are then summed and ranked in the
+    task that holds its block; (document, category) pairs are never shuffled.
+    """
+    blocks = max(-(-documents.count() // BLOCK_DOCUMENTS), documents.sparkSession.sparkContext.defaultParallelism)
+    entries = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("_block"), "doc_id", F.inline("terms"))
+    wanted = entries.groupBy("term_id").agg(F.collect_set("_block").alias("_blocks"))
+    weights = model["terms"].join(wanted, "term_id").select(F.explode("_blocks").alias("_block"), "term_id", "deltas")
+    met = (
+        entries.select("_block", "term_id", F.struct("doc_id", "w").alias("_entry"))
+        .unionByName(weights, allowMissingColumns=True)
+        .repartition("_block")
+        .groupBy("_block", "term_id")
+        .agg(F.collect_list("_entry").alias("_entries"), F.first("deltas", ignorenulls=True).alias("deltas"))
     )
-    candidates = (
-        features.join(model["shared"], "term_id")
-        .groupBy("doc_id", "category")
-        .agg(F.sum(F.col("w") * F.col("delta")).alias("s"))
+    # a term that training never saw still counts in the document's weight
+    unknown = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(0.0).alias("delta")))
+    sums = (
+        met.select("_block", F.inline("_entries"), F.coalesce("deltas", unknown).alias("deltas"))
+        .select("_block", "doc_id", "w", F.inline("deltas"))
+        .groupBy("_block", "doc_id", "category")
+        .agg(F.sum(F.col("w") * F.col("delta")).alias("s"), F.sum("w").alias("w_d"))
     )
+    document = Window.partitionBy("_block", "doc_id")
     scored = (
-        candidates.join(per_doc, "doc_id")
+        sums.withColumns({c: F.max(F.when(F.col("category").isNull(), F.col(of))).over(document) for c, of in (("h_d", "s"), ("w_d", "w_d"))})
         .join(model["categories"], "category")
-        .select(
-            "doc_id",
-            "category",
-            F.expr("1 / (1 + exp(-(prior + h_d + w_d * k_c + s)))").alias("score"),
-        )
+        .select("_block", "doc_id", "category", F.expr("1 / (1 + exp(-(prior + h_d + w_d * k_c + s)))").alias("score"))
     )
-    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), F.asc("category"))
     return (
-        scored.withColumn("_rank", F.row_number().over(best))
+        scored.withColumn("_rank", F.row_number().over(document.orderBy(F.desc("score"), F.asc("category"))))
         .where((F.col("score") >= 0.5) | (F.col("_rank") <= model["labels_per_doc"]))
-        .drop("_rank")
+        .select("doc_id", "category", "score")
     )
 
 
@@ -127,13 +140,9 @@ def category_classifier(doc_terms: DataFrame, doc_categories: DataFrame) -> Data
     ``doc_categories`` ``(doc_id, category)``.  Only documents with both a
     vector and a category take part; held-out labels are never read.
     """
-    features = materialize(first_vectors(doc_terms))
-    labels = materialize(doc_categories.select("doc_id", "category").distinct())
-    with_both = features.select("doc_id").distinct().join(labels.select("doc_id").distinct(), "doc_id")
-    train_ids = with_both.where(~held_out(F.col("doc_id")))
-    test_ids = with_both.where(held_out(F.col("doc_id")))
-    model = train_naive_bayes(features.join(train_ids, "doc_id"), labels.join(train_ids, "doc_id"))
-    return predict(model, features.join(test_ids, "doc_id"))
+    documents = store(labelled_documents(doc_terms, doc_categories), "labelled-documents")
+    model = train_naive_bayes(documents.where(~held_out(F.col("doc_id"))))
+    return predict(model, documents.where(held_out(F.col("doc_id"))).select("doc_id", "terms"))
 
 
 def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:
