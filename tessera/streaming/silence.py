@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import micros_to_timestamp
-from tessera.operators.silence import silence_alarms
+from tessera.operators.silence import records_once, silence_alarms
 from tessera.operators.tracks import typed_reports, valid_mmsi
 from tessera.sources.files import latest_snapshot
 from tessera.streaming.positions import position_stream, run_available
@@ -42,19 +42,27 @@ def vessel_silence_alarms(
         front = left.where("mmsi IS NULL").first()
         clock, last_seq = (front["_t"], front["seq"]) if front else (None, None)
         new = batch if last_seq is None else batch.where(F.col("seq") > last_seq)
-        records = new.groupBy("seq").agg(F.min(F.struct("mmsi", "_t")).alias("r")).select("seq", "r.*").persist(StorageLevel.DISK_ONLY)
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist(StorageLevel.DISK_ONLY))
+            df.count()  # once computed, Spark knows how it is partitioned and need not shuffle it for a join
+            return df
+
         try:
+            records = keep(records_once(new))
             latest, newest_seq = records.agg(F.max("_t"), F.max("seq")).first()
             newest = max((t for t in (clock, latest) if t is not None), default=None)
-            alarms, waiting = silence_alarms(records, left.where("mmsi IS NOT NULL").select("mmsi", "_t"), clock, newest, hours)
+            alarms, waiting = silence_alarms(records, left.where("mmsi IS NOT NULL").select("mmsi", "_t"), clock, newest, hours, keep)
             raised = alarms.select("mmsi", micros_to_timestamp("_seen").alias("last_seen"), "raised_seq")
             raised.write.mode("overwrite").parquet(f"{base}/alarms/batch={batch_id:012d}")
             if newest is not None:
                 ends = session.createDataFrame([(None, newest, newest_seq if newest_seq is not None else last_seq)], left.schema)
-                kept = waiting.withColumn("seq", F.lit(None).cast("long")).unionByName(ends)
-                kept.write.mode("overwrite").parquet(f"{base}/waiting/snapshot={batch_id:012d}")
+                state = waiting.withColumn("seq", F.lit(None).cast("long")).unionByName(ends)
+                state.write.mode("overwrite").parquet(f"{base}/waiting/snapshot={batch_id:012d}")
         finally:
-            records.unpersist()
+            for df in reversed(kept):
+                df.unpersist()
 
     run_available(usable.writeStream.foreachBatch(raise_alarms), checkpoint)
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
+from tessera.operators.silence import records_once, silence_alarms
 from tessera.streaming.silence import read_alarms, vessel_silence_alarms
 from tests.logs import START, write_log
+from tests.test_plans import plan_text
 
 
 def made_up_log():
@@ -47,3 +50,24 @@ def test_alarms_equal_simulation(spark, tmp_path, cuts):
     expected = simulated(rows)
     assert sorted(got) == expected
     assert len(expected) > 20
+
+
+def test_records_are_shuffled_once_by_seq_and_once_by_vessel(spark):
+    made_up = [(seq, vessel, t * 1_000_000) for seq, vessel, t in made_up_log() if t is not None]
+    batch = spark.createDataFrame(made_up, "seq long, mmsi string, _t long")
+    kept = []
+
+    def keep(df):
+        kept.append(df.persist())
+        df.count()
+        return df
+
+    records = keep(records_once(batch))
+    alarms, _ = silence_alarms(records, spark.createDataFrame([], "mmsi string, _t long"), None, max(t for _, _, t in made_up), 2.0, keep)
+    assert alarms.count() > 20
+    # the plans of persisted frames are part of the text, some of them several times
+    shuffles = set(re.findall(r"Exchange.*\nInput[^:]*: \[(.*)\]\nArguments: hashpartitioning\((.*), \d+\)", plan_text(alarms)))
+    for df in reversed(kept):
+        df.unpersist()
+    of_records = [re.sub(r"#\d+L?", "", keys) for columns, keys in shuffles if "seq#" in columns and "mmsi#" in columns]
+    assert sorted(of_records) == ["_hour", "_slice", "mmsi, _slice"]
