@@ -1,8 +1,12 @@
 """Removal of repeated strings against brute force; all texts are made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from tessera.llm import string_dedup
 
 
@@ -39,3 +43,26 @@ def test_repeated_strings(spark, monkeypatch):
         assert got == expected_of(rows, window)
         assert sum(removed for _, _, removed, _, _ in got) > 500
     assert string_dedup.drop_repeated_strings(docs.where("false")).count() == 0
+
+
+def test_long_texts_take_little_memory(monkeypatch):
+    text = random.Random(4).randbytes(1 << 21)
+    tracemalloc.start()
+    found = string_dedup.passages(text, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(text)
+    monkeypatch.setattr(string_dedup, "PART", len(text))
+    at_once = string_dedup.passages(text, 400)
+    for starts, windows, anchors, places in (found, at_once):
+        assert starts.tolist() == (np.cumsum(windows) - windows).tolist() and windows.sum() == len(text) - 399
+    for of_window in (lambda starts, windows, anchors, places: np.repeat(anchors, windows), lambda starts, windows, anchors, places: np.repeat(starts + places, windows)):
+        assert (of_window(*found) == of_window(*at_once)).all()
+
+
+def test_batches_are_cut_by_the_length_of_their_texts(monkeypatch):
+    monkeypatch.setattr(string_dedup, "PART", 100)
+    texts = ["é" * (k % 40) if k % 7 else None for k in range(300)] + ["z" * 1000, "", "end"]
+    cut = list(string_dedup.small_batches([pa.record_batch([pa.array(texts)], ["text"]), pa.record_batch([pa.array([], pa.string())], ["text"])]))
+    assert [t for batch in cut for t in batch.column(0).to_pylist()] == texts
+    assert all(batch.num_rows == 1 or sum(len((t or "").encode()) for t in batch.column(0).to_pylist()[1:]) <= 100 for batch in cut)

@@ -1,6 +1,7 @@
 """Suffix arrays against plain sorting, on made-up sequences."""
 
 import random
+import tracemalloc
 
 from tessera.llm.suffix_sorting import suffix_array
 
@@ -12,3 +13,13 @@ def test_order_equals_plain_sorting():
     cases += [(part := [rng.randrange(3) for _ in range(9)]) * 4 + part[: k % 9] for k in range(100)]
     for symbols in cases:
         assert suffix_array(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:]), symbols
+
+
+def test_memory_for_each_symbol():
+    symbols = list(range(1, 50_001))
+    random.Random(2).shuffle(symbols)
+    tracemalloc.start()
+    suffix_array(symbols)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 * len(symbols)
